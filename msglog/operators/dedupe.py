@@ -18,12 +18,14 @@ def distinct_messages(envelope: DataFrame, columns: Optional[Iterable[str]] = No
     """Keep one copy of each (stream, offset), projected to ``columns``.
 
     Copies of an offset are identical rows, so a plain ``distinct`` over the
-    projected columns is exact.  It plans as a hash aggregate with map-side
-    combine, so the shuffle carries each offset once per map task, and only the
-    columns the caller asked for are read from Parquet.
+    projected columns is exact and plans as a hash aggregate.  The rows are
+    first hash-partitioned on (stream, offset) alone: copies are rare, so a
+    map-side combine would save little, while this partitioning is reused by
+    any later join or aggregation keyed by (stream, offset).  Only the columns
+    the caller asked for are read from Parquet.
     """
     cols = list(KEY) + [c for c in (columns or envelope.columns) if c not in KEY]
-    return envelope.select(*cols).distinct()
+    return envelope.select(*cols).repartition(*KEY).distinct()
 
 
 def first_copy_per_offset(envelope: DataFrame) -> DataFrame:

@@ -109,3 +109,58 @@ def previous_in_order(
         .withColumn(out, F.when(F.col("_local_rn") == 1, F.col("_prior_last")).otherwise(F.col("_local_prev")))
         .drop(BUCKET, "_local_prev", "_local_rn", "_prior_last")
     )
+
+
+def cumulative_sum(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    order: str,
+    out: str = "cum",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows with ``order`` at or below this row's.
+
+    ``order`` must be numeric and unique within ``by`` (for example a value
+    column after grouping by it), so the frame is exactly the rows up to here.
+    """
+    by = list(by)
+    w_local = Window.partitionBy(*by, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn(BUCKET, _bucket(order, bucket_width)).withColumn(
+        "_local_sum", F.sum(value).over(w_local)
+    )
+    totals = local.groupBy(*by, BUCKET).agg(F.sum(value).alias("_bsum"))
+    prior_w = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*by, BUCKET, F.coalesce(F.sum("_bsum").over(prior_w), F.lit(0)).alias("_prior"))
+    return (
+        local.join(prefix, [*by, BUCKET])
+        .withColumn(out, F.col("_local_sum") + F.col("_prior"))
+        .drop(BUCKET, "_local_sum", "_prior")
+    )
+
+
+def running_max_upto(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    order: str,
+    out: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows whose ``order`` is at or below this row's.
+
+    Rows tied on ``order`` see each other (a range frame), so ties never split.
+    """
+    by = list(by)
+    w_local = Window.partitionBy(*by, BUCKET).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn(BUCKET, _bucket(order, bucket_width)).withColumn(
+        "_local_max", F.max(value).over(w_local)
+    )
+    totals = local.groupBy(*by, BUCKET).agg(F.max(value).alias("_bmax"))
+    prior_w = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*by, BUCKET, F.max("_bmax").over(prior_w).alias("_prior_max"))
+    return (
+        local.join(prefix, [*by, BUCKET])
+        .withColumn(out, F.greatest("_local_max", "_prior_max"))
+        .drop(BUCKET, "_local_max", "_prior_max")
+    )
