@@ -39,3 +39,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")
