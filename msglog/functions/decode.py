@@ -38,9 +38,13 @@ def routing_key_variant(annotations="annotations") -> Column:
 
 
 def routing_key(annotations="annotations") -> Column:
-    """Routing key: the annotation only when it is a JSON string."""
+    """Routing key: the annotation only when it is a JSON string.
+
+    A variant is a string exactly when its JSON text starts with a quote;
+    testing that is cheaper than building the type name of every value.
+    """
     v = routing_key_variant(annotations)
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
+    return F.when(F.startswith(F.to_json(v), F.lit('"')), v.cast("string"))
 
 
 def annotation_form(annotations="annotations") -> Column:
