@@ -66,14 +66,11 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     return train.withColumn("weight", F.when(F.col("label") > 0, F.lit(ratio)).otherwise(F.lit(1.0)))
 
 
-def train_and_score(
-    labelled: DataFrame, cutoff: dt.datetime = REJECTION_CUTOFF
-) -> Tuple[PipelineModel, DataFrame, Optional[float]]:
+def train_and_score(labelled: DataFrame, cutoff: dt.datetime = REJECTION_CUTOFF) -> Tuple[PipelineModel, DataFrame]:
     """Fit on messages received before ``cutoff``; score the rest.
 
-    Returns the fitted model, the scored rows (stream, offset, label,
-    p_rejected) and the area under the ROC curve over them (None when the
-    scored messages hold a single class).
+    Returns the fitted model and the scored rows (stream, offset, label,
+    p_rejected), not yet computed.
     """
     cutoff_ms = int(cutoff.timestamp() * 1000)
     featured = message_features(labelled)
@@ -82,31 +79,40 @@ def train_and_score(
     scored = model.transform(featured.where(F.col("timestamp_ms") >= F.lit(cutoff_ms))).select(
         "stream", "offset", "label", vector_to_array("probability").getItem(1).alias("p_rejected")
     )
+    return model, scored
+
+
+def area_under_roc(scored: DataFrame) -> Optional[float]:
+    """Exact area under the ROC curve of ``p_rejected`` against ``label``; None with a single class."""
     classes = scored.agg(F.countDistinct("label").alias("k")).first()["k"]
-    auc = None
-    if classes == 2:
-        auc = BinaryClassificationEvaluator(
-            rawPredictionCol="p_rejected", labelCol="label", metricName="areaUnderROC", numBins=0
-        ).evaluate(scored)
-    return model, scored, auc
+    if classes != 2:
+        return None
+    return BinaryClassificationEvaluator(
+        rawPredictionCol="p_rejected", labelCol="label", metricName="areaUnderROC", numBins=0
+    ).evaluate(scored)
+
+
+SCORED_SCHEMA = "stream string, offset bigint, label double, p_rejected double"
 
 
 def dead_letter_classifier(spark: SparkSession, folder: str, model_dir: Optional[str] = None) -> DataFrame:
     """Learn which messages consumers dead-letter and score every later message.
 
     The fitted pipeline is saved under ``model_dir`` (a fresh folder under the
-    checkpoint root by default) with the achieved area under the ROC curve
-    next to it; the scored rows are written there as well and read back, so
-    the model is fitted once per run.
+    checkpoint root by default).  The scored rows are written there once and
+    read back, both for the result and for the area under the ROC curve,
+    which is recorded next to the model.
     """
     run = model_dir or work_dir(spark, "dead-letter-model")
     labelled = labelled_messages(load(spark, folder, "envelopes"), load(spark, folder, "dead_letters"))
-    model, scored, auc = train_and_score(labelled)
+    model, scored = train_and_score(labelled)
     model.write().overwrite().save(f"{run}/model")
-    scored.select("stream", "offset", "p_rejected").write.mode("overwrite").parquet(f"{run}/scores")
+    scored.write.mode("overwrite").parquet(f"{run}/scores")
+    written = spark.read.schema(SCORED_SCHEMA).parquet(f"{run}/scores")
+    auc = area_under_roc(written)
     spark.createDataFrame([(auc,)], "area_under_roc double").write.mode("overwrite").json(f"{run}/metrics")
     log.info("dead-letter classifier: area under ROC %s over messages from %s", auc, REJECTION_CUTOFF)
-    return spark.read.schema("stream string, offset bigint, p_rejected double").parquet(f"{run}/scores")
+    return written.select("stream", "offset", "p_rejected")
 
 
 def classifier_auc(spark: SparkSession, model_dir: str) -> Optional[float]:
