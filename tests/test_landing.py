@@ -56,3 +56,22 @@ def test_merge_is_idempotent_and_existing_rows_win(spark, sf0001, tmp_path):
     assert merged.where("offset <= 400 AND body = X'6368616E676564'").count() == 0
     assert merged.where("offset > 400 AND body != X'6368616E676564'").count() == 0
     assert merged.count() == env.select("stream", "offset").distinct().count()
+
+
+def test_stream_reads_a_landed_archive_by_queue_folder(spark, sf0001, tmp_path):
+    from msglog.sources.archive import partition_folder
+    from msglog.streaming.ingest import batch_ranges, record_batch_ranges
+
+    env = spark.read.parquet(f"{sf0001}/envelopes.parquet")
+    # A made-up queue name with characters that Spark escapes in folder names.
+    queue = "orders/eu:1"
+    renamed = env.where("stream = 'orders'").withColumn("stream", F.lit(queue))
+    archive = str(tmp_path / "log")
+    L.write_archive(renamed.unionByName(env.where("stream != 'orders'")), archive, "overwrite")
+    assert (tmp_path / "log" / partition_folder(queue)).is_dir()
+    out, ck = str(tmp_path / "batches"), str(tmp_path / "ck")
+    record_batch_ranges(spark, archive, queue, out, ck, run=1, max_batch_size=100)
+    rows = batch_ranges(spark, out).collect()
+    want = env.where("stream = 'orders'").select("offset").distinct().count()
+    assert sum(r.n_messages for r in rows) == want
+    assert max(r.end_offset for r in rows) == env.where("stream = 'orders'").agg(F.max("offset")).first()[0]
