@@ -338,3 +338,96 @@ SELECT stream, min("offset") AS "offset", make_timestamp(arg_min(timestamp_ms, "
 FROM envelopes WHERE timestamp_ms >= {int(DEFAULT_SEEK_INSTANT.timestamp() * 1000)}
 GROUP BY stream
 """
+
+
+def routing_key_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per queue, routing keys seen for the first time and keys no longer seen.
+
+    A key *appeared* on its first UTC day when the queue already had messages
+    on an earlier day; it *vanished* after its last day when the queue still
+    had messages on a later day.  New keys point at producer releases or
+    mistakes (a case or white-space variant), vanished ones at retired
+    producers.  Messages without a string routing key still count as the
+    queue being observed that day.
+    """
+    from msglog.operators.drift import presence_changes
+
+    msgs = messages(spark, folder, ["timestamp_ms", "annotations"])
+    daily = msgs.groupBy("stream", D.routing_key().alias("routingKey"), D.utc_day().alias("day")).agg(
+        n_rows().alias("messages")
+    )
+    return presence_changes(daily, ["stream"], "routingKey")
+
+
+def _drift_sql(daily: str, keys: str, item: str, observed: str) -> str:
+    """DuckDB: appearances and disappearances of ``item`` within groups ``keys``."""
+    on = " AND ".join(f"s.{k} IS NOT DISTINCT FROM e.{k}" for k in keys.split(", "))
+    cols = ", ".join(f"s.{k}" for k in keys.split(", "))
+    return f"""
+WITH daily AS ({daily}),
+ext AS (SELECT {keys}, min(day) AS g_first, max(day) AS g_last FROM ({observed}) GROUP BY ALL),
+spans AS (SELECT {keys}, {item}, min(day) AS first_seen, max(day) AS last_seen,
+                 arg_min(messages, day) AS first_count, arg_max(messages, day) AS last_count
+          FROM daily WHERE {item} IS NOT NULL GROUP BY ALL)
+SELECT {cols}, s.{item}, 'appeared' AS change, s.first_seen AS day, s.first_count AS messages
+FROM spans s JOIN ext e ON {on} WHERE s.first_seen > e.g_first
+UNION ALL
+SELECT {cols}, s.{item}, 'vanished' AS change, s.last_seen AS day, s.last_count AS messages
+FROM spans s JOIN ext e ON {on} WHERE s.last_seen < e.g_last
+"""
+
+
+ROUTING_KEY_DRIFT_SQL = _drift_sql(
+    f"""SELECT stream, {ROUTING_KEY_SQL} AS routingKey,
+           CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, count(*) AS messages
+    FROM (SELECT DISTINCT stream, "offset", timestamp_ms, annotations FROM envelopes)
+    GROUP BY ALL""",
+    "stream",
+    "routingKey",
+    "SELECT stream, day FROM daily",
+)
+
+
+def body_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per queue and routing key, top-level body fields that appear or vanish.
+
+    Only bodies that are one JSON object count.  A field *appeared* on its
+    first UTC day when the (queue, routing key) already had JSON bodies on an
+    earlier day, and *vanished* after its last day when such bodies kept
+    arriving later: a producer's schema change, caught before consumers start
+    rejecting its messages.  ``messages`` is how many bodies carried the field
+    on that day.  Messages without a string routing key form their own group.
+    """
+    from msglog.operators.drift import presence_changes
+
+    msgs = messages(spark, folder, ["timestamp_ms", "annotations", "body_kind", "body"])
+    text = D.body_text(on_bad_body="null")
+    bodies = msgs.select(
+        "stream",
+        D.routing_key().alias("routingKey"),
+        D.utc_day().alias("day"),
+        F.when(is_json_object(text), F.array_distinct(F.json_object_keys(text))).alias("fields"),
+    ).where(F.col("fields").isNotNull())
+    keys = ["stream", "routingKey"]
+    # An empty object still marks its group as observed: it yields one NULL field.
+    daily = (
+        bodies.select(*keys, "day", F.explode_outer("fields").alias("field"))
+        .groupBy(*keys, "field", "day")
+        .agg(n_rows().alias("messages"))
+    )
+    return presence_changes(daily, keys, "field")
+
+
+BODY_SCHEMA_DRIFT_SQL = f"""
+WITH bodies AS (
+    SELECT stream, routingKey, CAST(receiveTimestamp AS DATE) AS day, body_text
+    FROM ({DECODED_SQL})
+    WHERE body_text IS NOT NULL AND json_valid(body_text) AND try(json_type(body_text)) = 'OBJECT')
+""" + _drift_sql(
+    """SELECT stream, routingKey, field, day, count(*) AS messages
+    FROM (SELECT stream, routingKey, day, unnest(list_distinct(json_keys(body_text))) AS field FROM bodies)
+    GROUP BY ALL""",
+    "stream, routingKey",
+    "field",
+    "SELECT stream, routingKey, day FROM bodies",
+).replace("WITH daily AS", ", daily AS", 1)
