@@ -103,3 +103,30 @@ def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     for i in range(len(column)):
         yield data[offsets[i] : offsets[i + 1]]
+
+
+def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The indices start, start + 1, ... of every span, one span after the other."""
+    before = np.cumsum(counts) - counts
+    return np.arange(int(counts.sum())) + np.repeat(starts - before, counts)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroup the batches of a partition sorted by ``keys`` so that rows of equal keys stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(batch.schema.get_field_index(k)).to_numpy() for k in keys]
+        last = np.ones(len(batch), bool)
+        for c in columns:
+            last &= c == c[-1]
+        first_of_last = len(batch) - int(last.sum())
+        if first_of_last or (held and any(held[-1].column(held[-1].schema.get_field_index(k))[-1].as_py() != c[0] for k, c in zip(keys, columns))):
+            ready = pa.Table.from_batches([*held, batch.slice(0, first_of_last)], batch.schema)
+            if len(ready):
+                yield ready
+            held = []
+        held.append(batch.slice(first_of_last))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msglog.llm.common import whole_text
+from msglog.llm.common import spans, whole_text
 from msglog.tables import load
 
 TABLE_WORDS = 1 << 17
@@ -95,8 +95,7 @@ def _join_ids(words: pa.Array, table: pa.Table, tokenizer) -> tuple[np.ndarray,
         at = pc.coalesce(at, pc.add(pc.index_in(words, value_set=rest), len(known)))
     at, starts = at.to_numpy(zero_copy_only=False).astype(np.int64), ids.offsets.to_numpy()
     counts = np.diff(starts)[at]
-    first = np.cumsum(counts) - counts
-    return ids.values.to_numpy()[np.arange(counts.sum()) + np.repeat(starts[at] - first, counts)], counts
+    return ids.values.to_numpy()[spans(starts[at], counts)], counts
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out: str = "ids", keep: Sequence[str] | None = None) -> DataFrame:
