@@ -11,6 +11,7 @@ id-to-piece table of the vocabulary.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Iterator, Sequence
@@ -28,7 +29,10 @@ from msglog.tables import load
 TABLE_WORDS = 1 << 17
 
 # Words that a task encodes at once.
-SLICE_WORDS = 1 << 19
+SLICE_WORDS = 1 << 18
+
+# Texts that a task decodes at once.
+SLICE_ROWS = 256
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -41,15 +45,15 @@ def tokenizer_file(folder: str | None = None) -> str:
 def split_pattern(special: Sequence[str] = ()) -> str:
     """The tokenizer's split rule as a Java pattern; special tokens are words of their own.
 
-    Contractions, letters, digits and other signs with one leading space, and white
-    space, whose last character goes to a word that follows.
+    Letters, digits and other signs with one leading space each, contractions, and
+    white space, whose last character goes to a word that follows.
     """
     space, other = r"\p{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{L}\p{N}]"
     whole = "|".join(rf"\Q{t}\E" for t in sorted(special, key=len, reverse=True))
     first, signs, follows = "", f" ?{other}+", r"\P{IsWhite_Space}"
     if whole:
-        first, signs, follows = f"{whole}|", f" ?(?:(?!{whole}){other})++", rf"(?!{whole})\P{{IsWhite_Space}}"
-    return rf"{first}'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+|{signs}|{space}+(?!{follows})|{space}+"
+        first, signs, follows = f"|{whole}", f" ?(?:(?!{whole}){other})++", rf"(?!{whole})\P{{IsWhite_Space}}"
+    return rf" ?\p{{L}}+{first}|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}+|{signs}|{space}+(?!{follows})|{space}+"
 
 
 def piece_bytes(model: dict) -> list[bytes]:
@@ -98,63 +102,87 @@ def _join_ids(words: pa.Array, table: pa.Table, tokenizer) -> tuple[np.ndarray,
     return ids.values.to_numpy()[spans(starts[at], counts)], counts
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out: str = "ids", keep: Sequence[str] | None = None) -> DataFrame:
+def _encoded(words: pa.ListArray, table: pa.Table, tokenizer) -> Iterator[tuple[int, pa.ListArray]]:
+    """The ids of each text, given as its words, in runs of texts with the row that each run starts at."""
+    offsets, start = words.offsets.to_numpy(), 0
+    while start < len(words):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_WORDS, "right")) - 1)
+        ids, counts = _join_ids(words.values[offsets[start] : offsets[end]], table, tokenizer)
+        ends = np.concatenate(([0], np.cumsum(counts)))[offsets[start : end + 1] - offsets[start]]
+        yield start, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        start = end
+
+
+def _decoded(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The texts that lists of ids stand for; ``pieces`` ends with the empty piece of unknown ids."""
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    flat = np.where((flat >= 0) & (flat < len(pieces)), flat, len(pieces) - 1).astype(np.int64)
+    ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())))
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(pa.array(flat))), pa.scalar(b"", pa.binary()))
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
+
+
+def _model(tokenizer: str) -> dict:
+    with open(tokenizer, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out: str = "ids") -> DataFrame:
     """Add ``out``: the token ids of each whole text, as the tokenizer itself gives them without added tokens.
 
-    ``keep`` names the columns to return, by default all.  A null or empty text
-    has no ids; a column already named ``out`` is replaced; rows that repeat are
-    encoded each.
+    A null or empty text has no ids; a column already named ``out`` is replaced;
+    rows that repeat are encoded each.
     """
-    spark, keep = docs.sparkSession, [c for c in (keep or docs.columns) if c != out]
-    with open(tokenizer, encoding="utf-8") as file:
-        model = json.load(file)
-    shared = spark.sparkContext.broadcast((json.dumps(model), word_table(docs, model, column)))
+    model = _model(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((json.dumps(model), word_table(docs, model, column)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        text, table = shared.value
-        bpe = Tokenizer.from_str(text)
+        bpe, table = Tokenizer.from_str(shared.value[0]), shared.value[1]
         for batch in batches:
-            offsets, start = batch.column(1).offsets.to_numpy(), 0
-            while start < len(batch):
-                end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_WORDS, "right")) - 1)
-                end = min(end, len(batch))
-                part = batch.slice(start, end - start)
-                ids, counts = _join_ids(part.column(1).flatten(), table, bpe)
-                ends = np.concatenate(([0], np.cumsum(counts)))[offsets[start : end + 1] - offsets[start]]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))], ["doc", "ids"])
-                start = end
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), _words(docs, model, column).alias("words"))
+            for start, ids in _encoded(batch.column(1), table, bpe):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(ids)), ids], ["doc", "ids"])
+
+    keep = [F.col(f"`{c}`") for c in docs.columns if c != out]
+    rows = docs.select(F.struct(*keep).alias("doc"), _words(docs, model, column).alias("words"))
     schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return rows.mapInArrow(encode, schema).select("doc.*", F.col("ids").alias(out))
 
 
+def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``n_tokens`` of every document's whole text, one row each."""
+    model = _model(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((json.dumps(model), word_table(docs, model)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tokenizers import Tokenizer
+
+        bpe, table = Tokenizer.from_str(shared.value[0]), shared.value[1]
+        for batch in batches:
+            for _, ids in _encoded(batch.column(0), table, bpe):
+                yield pa.RecordBatch.from_arrays([pc.list_value_length(ids).cast(pa.int64())], ["n_tokens"])
+
+    return docs.select(_words(docs, model, "text").alias("words")).mapInArrow(count, "n_tokens long")
+
+
 def decode_documents(encoded: DataFrame, tokenizer: str, column: str = "ids", out: str = "decoded") -> DataFrame:
     """Add ``out``: the text that the token ids of ``column`` stand for, special tokens included.
 
     Null ids and ids outside the vocabulary stand for nothing; null or no ids give
     an empty text; bytes that are not UTF-8 become U+FFFD.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        pieces = encoded.sparkSession.sparkContext.broadcast(piece_bytes(json.load(file)))
+    shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(_model(tokenizer)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array([*pieces.value, b""], pa.binary())
+        pieces = pa.array([*shared.value, b""], pa.binary())
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
-                ids = part.column(1).flatten().to_numpy(zero_copy_only=False)
-                ids = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1).astype(np.int64)
-                lengths = pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy()
-                joined = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32()), table.take(pa.array(ids)))
-                texts = pc.binary_join(joined, pa.scalar(b"", pa.binary()))
-                try:
-                    texts = texts.cast(pa.string())
-                except pa.ArrowInvalid:
-                    texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), texts], ["doc", "decoded"])
+            for start in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays([part.column(0), _decoded(part.column(1), pieces)], ["doc", "decoded"])
 
     keep = [F.col(f"`{c}`") for c in encoded.columns if c != out]
     rows = encoded.select(F.struct(*keep).alias("doc"), F.col(column).alias("ids"))
@@ -163,14 +191,28 @@ def decode_documents(encoded: DataFrame, tokenizer: str, column: str = "ids", ou
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: its number of tokens and digests of its ids and of the text decoded from them."""
-    encoded = encode_documents(docs, tokenizer, keep=["doc_id"])
-    return decode_documents(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Per document: its number of tokens and digests of its ids and of the text decoded from them.
+
+    Encodes and decodes in one pass, so that ids and decoded texts stay in the task that made them.
+    """
+    model = _model(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((json.dumps(model), word_table(docs, model), piece_bytes(model)))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tokenizers import Tokenizer
+
+        bpe, table = Tokenizer.from_str(shared.value[0]), shared.value[1]
+        pieces = pa.array([*shared.value[2], b""], pa.binary())
+        numbers = pa.array([str(i) for i in range(len(pieces))])
+        for batch in batches:
+            for start, ids in _encoded(batch.column(1), table, bpe):
+                written = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, numbers.take(ids.values)), ",")
+                sha = [pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in texts]) for texts in (written, _decoded(ids, pieces))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(ids)), pc.list_value_length(ids).cast(pa.int64()), *sha], names)
+
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    rows = docs.select(F.col("doc_id").cast("long"), _words(docs, model, "text").alias("words"))
+    return rows.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:

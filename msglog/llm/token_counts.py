@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglog.llm.common import written
-from msglog.llm.encoding import encode_documents, tokenizer_file
+from msglog.llm.encoding import token_lengths, tokenizer_file
 from msglog.operators.ordering import cumulative_sum
 from msglog.tables import load
 
 
 def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``(n_tokens, n_docs)`` over all documents; a null or empty text has length 0."""
-    encoded = encode_documents(docs.select("text"), tokenizer)
-    return encoded.groupBy(F.size("ids").cast("long").alias("n_tokens")).agg(F.count(F.lit(1)).alias("n_docs"))
+    return token_lengths(docs, tokenizer).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:

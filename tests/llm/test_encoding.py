@@ -46,6 +46,14 @@ def test_whole_table_encodes_like_the_tokenizer(spark, sf001, tokenizer):
     assert not texts
 
 
+def test_ids_and_texts_keep_other_columns(rows, tokenizer):
+    docs = rows([(1, "a b"), (2, None)], {"doc": "2", "ids": "'clash'"})
+    encoded = encoding.encode_documents(docs, encoding.tokenizer_file())
+    got = {r["doc_id"]: r for r in encoding.decode_documents(encoded, encoding.tokenizer_file()).collect()}
+    assert got[1]["ids"] == tokenizer.encode("a b").ids and got[1]["decoded"] == "a b" and got[1]["doc"] == 2
+    assert got[2]["ids"] == [] and got[2]["decoded"] == ""
+
+
 def test_decoding_repairs_broken_ids(spark, tokenizer):
     lists = [[220, 50256, 9999999, -1, None], None, [], tokenizer.encode("é\U0001f600").ids[:-1]]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "doc_id long, ids array<int>")
