@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msglog.llm.common import spans, whole_text
+from msglog.llm.common import spans, whole_text, written
 from msglog.tables import load
 
 TABLE_WORDS = 1 << 17
@@ -42,7 +42,7 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def split_pattern(special: Sequence[str] = ()) -> str:
+def split_pattern(special: Iterable[str] = ()) -> str:
     """The tokenizer's split rule as a Java pattern; special tokens are words of their own.
 
     Letters, digits and other signs with one leading space each, contractions, and
@@ -69,45 +69,60 @@ def piece_bytes(model: dict) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
-def _ids_of(tokenizer, words: list[str]) -> list[list[int]]:
-    return [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+def _encoder(pieces: list[bytes], special: dict[str, int]) -> Callable[[list[str]], list[list[int]]]:
+    """Byte-pair encoding of words that are already split; a pair's rank is the id of what it merges into."""
+    import tiktoken
 
+    whole = set(special.values())
+    ranks = {piece: i for i, piece in enumerate(pieces) if i not in whole and piece}
+    merges = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+    return lambda words: [[special[w]] if w in special else merges.encode_ordinary(w) for w in words]
 
-def _words(docs: DataFrame, model: dict, column: str):
-    special = [t["content"] for t in model["added_tokens"]]
-    return F.regexp_extract_all(whole_text(column), F.lit(split_pattern(special)), F.lit(0))
 
+def _special(model: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in model["added_tokens"]}
 
-def word_table(docs: DataFrame, model: dict, column: str = "text", most: int = TABLE_WORDS) -> pa.Table:
-    """The ``most`` frequent distinct words of all texts, each with its token ids."""
-    from tokenizers import Tokenizer
 
-    words = (
-        docs.select(F.explode(_words(docs, model, column)).alias("word"))
-        .groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).select("word").toArrow()
-    )["word"].combine_chunks()
-    return pa.table({"word": words, "ids": pa.array(_ids_of(Tokenizer.from_str(json.dumps(model)), words.to_pylist()), pa.list_(pa.int32()))})
+def _words(docs: DataFrame, model: dict, column: str):
+    return F.regexp_extract_all(whole_text(column), F.lit(split_pattern(_special(model))), F.lit(0))
 
 
-def _join_ids(words: pa.Array, table: pa.Table, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def word_table(docs: DataFrame, model: dict, column: str = "text", most: int = TABLE_WORDS) -> pa.Table:
+    """The most frequent distinct words of all texts, ``most`` of them at most, each with its token ids.
+
+    Words are taken by classes of frequency (eight to a doubling), the highest first, as long as a class fits.
+    """
+    level = F.floor(F.log2("count") * 8).alias("level")
+    counts = written(docs.select(F.explode(_words(docs, model, column)).alias("word")).groupBy("word").count().select("word", level), "word-counts")
+    least, total = None, 0
+    for row in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    words = counts.where(F.col("level") >= F.lit(least)).select("word").toArrow()["word"].combine_chunks()
+    return pa.table({"word": words, "ids": pa.array(_encoder(piece_bytes(model), _special(model))(words.to_pylist()), pa.list_(pa.int32()))})
+
+
+def _join_ids(words: pa.Array, table: pa.Table, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of a run of words, and how many each word has."""
     known, ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
     at = pc.index_in(words, value_set=known)
     if at.null_count:
         rest = words.filter(at.is_null()).unique()
-        ids = pa.concat_arrays([ids, pa.array(_ids_of(tokenizer, rest.to_pylist()), ids.type)])
+        ids = pa.concat_arrays([ids, pa.array(encode(rest.to_pylist()), ids.type)])
         at = pc.coalesce(at, pc.add(pc.index_in(words, value_set=rest), len(known)))
     at, starts = at.to_numpy(zero_copy_only=False).astype(np.int64), ids.offsets.to_numpy()
     counts = np.diff(starts)[at]
     return ids.values.to_numpy()[spans(starts[at], counts)], counts
 
 
-def _encoded(words: pa.ListArray, table: pa.Table, tokenizer) -> Iterator[tuple[int, pa.ListArray]]:
+def _encoded(words: pa.ListArray, table: pa.Table, encode: Callable) -> Iterator[tuple[int, pa.ListArray]]:
     """The ids of each text, given as its words, in runs of texts with the row that each run starts at."""
     offsets, start = words.offsets.to_numpy(), 0
     while start < len(words):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_WORDS, "right")) - 1)
-        ids, counts = _join_ids(words.values[offsets[start] : offsets[end]], table, tokenizer)
+        ids, counts = _join_ids(words.values[offsets[start] : offsets[end]], table, encode)
         ends = np.concatenate(([0], np.cumsum(counts)))[offsets[start : end + 1] - offsets[start]]
         yield start, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
         start = end
@@ -126,8 +141,13 @@ def _decoded(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
 
 
 def _model(tokenizer: str) -> dict:
+    """The tokenizer's file; only byte-level vocabularies whose ids follow the order of merges are read."""
     with open(tokenizer, encoding="utf-8") as file:
-        return json.load(file)
+        model = json.load(file)
+    merged = [model["model"]["vocab"].get("".join(m if isinstance(m, list) else m.split(" "))) for m in model["model"]["merges"]]
+    if (model["pre_tokenizer"] or {}).get("type") != "ByteLevel" or None in merged or merged != sorted(merged):
+        raise ValueError(f"{tokenizer} is not a byte-level vocabulary in the order of its merges")
+    return model
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out: str = "ids") -> DataFrame:
@@ -137,12 +157,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out:
     rows that repeat are encoded each.
     """
     model = _model(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast((json.dumps(model), word_table(docs, model, column)))
+    shared = docs.sparkSession.sparkContext.broadcast((piece_bytes(model), _special(model), word_table(docs, model, column)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        bpe, table = Tokenizer.from_str(shared.value[0]), shared.value[1]
+        bpe, table = _encoder(*shared.value[:2]), shared.value[2]
         for batch in batches:
             for start, ids in _encoded(batch.column(1), table, bpe):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(ids)), ids], ["doc", "ids"])
@@ -156,12 +174,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out:
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``n_tokens`` of every document's whole text, one row each."""
     model = _model(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast((json.dumps(model), word_table(docs, model)))
+    shared = docs.sparkSession.sparkContext.broadcast((piece_bytes(model), _special(model), word_table(docs, model)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        bpe, table = Tokenizer.from_str(shared.value[0]), shared.value[1]
+        bpe, table = _encoder(*shared.value[:2]), shared.value[2]
         for batch in batches:
             for _, ids in _encoded(batch.column(0), table, bpe):
                 yield pa.RecordBatch.from_arrays([pc.list_value_length(ids).cast(pa.int64())], ["n_tokens"])
@@ -196,18 +212,16 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     Encodes and decodes in one pass, so that ids and decoded texts stay in the task that made them.
     """
     model = _model(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast((json.dumps(model), word_table(docs, model), piece_bytes(model)))
+    shared = docs.sparkSession.sparkContext.broadcast((piece_bytes(model), _special(model), word_table(docs, model)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        bpe, table = Tokenizer.from_str(shared.value[0]), shared.value[1]
-        pieces = pa.array([*shared.value[2], b""], pa.binary())
+        bpe, table = _encoder(*shared.value[:2]), shared.value[2]
+        pieces = pa.array([*shared.value[0], b""], pa.binary())
         numbers = pa.array([str(i) for i in range(len(pieces))])
         for batch in batches:
             for start, ids in _encoded(batch.column(1), table, bpe):
-                written = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, numbers.take(ids.values)), ",")
-                sha = [pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in texts]) for texts in (written, _decoded(ids, pieces))]
+                numbered = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, numbers.take(ids.values)), ",")
+                sha = [pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in texts]) for texts in (numbered, _decoded(ids, pieces))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(ids)), pc.list_value_length(ids).cast(pa.int64()), *sha], names)
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
