@@ -18,12 +18,12 @@ from msglog.llm.common import mix64
 from msglog.tables import load
 
 NEAREST = 5
-RELAX = 1.15
+RELAX = 3.0
 
 # A task builds the tree of at most about so many vectors and searches it for so many queries.
 SHARD_ROWS = 1 << 15
 QUERY_ROWS = 1 << 15
-LEAF = 64
+LEAF = 512
 
 # Cosines that differ by less count as equal when neighbours are ranked.
 DIGITS = 12
@@ -76,7 +76,9 @@ class Search:
 
     def _offer(self, asking: np.ndarray, rows: np.ndarray) -> None:
         for part in np.array_split(asking, -(-len(asking) * len(rows) // (1 << 20))):
-            scores = np.round(self.queries[part] @ self.vectors[rows].T, DIGITS)
+            scores = self.queries[part] @ self.vectors[rows].T
+            nearer = scores.max(1) >= self.scores[part, -1] - 10.0**-DIGITS
+            part, scores = part[nearer], np.round(scores[nearer], DIGITS)
             ids = np.broadcast_to(self.ids[rows], scores.shape)
             scores = np.where(ids == self.query_ids[part, None], -np.inf, scores)
             scores, ids = np.hstack((self.scores[part], scores)), np.hstack((self.found[part], ids))
