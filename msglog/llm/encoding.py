@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -150,22 +150,26 @@ def _model(tokenizer: str) -> dict:
     return model
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out: str = "ids") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out: str = "ids", carry: Sequence[str] | None = None) -> DataFrame:
     """Add ``out``: the token ids of each whole text, as the tokenizer itself gives them without added tokens.
 
     A null or empty text has no ids; a column already named ``out`` is replaced;
-    rows that repeat are encoded each.
+    rows that repeat are encoded each.  ``carry`` names the columns to keep beside
+    the ids, all by default; leave out the text if it is not needed, as every kept
+    column passes through the Python workers.
     """
     model = _model(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((piece_bytes(model), _special(model), word_table(docs, model, column)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that ran other tasks before still holds their memory.
+        pa.default_memory_pool().release_unused()
         bpe, table = _encoder(*shared.value[:2]), shared.value[2]
         for batch in batches:
             for start, ids in _encoded(batch.column(1), table, bpe):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(ids)), ids], ["doc", "ids"])
 
-    keep = [F.col(f"`{c}`") for c in docs.columns if c != out]
+    keep = [F.col(f"`{c}`") for c in (docs.columns if carry is None else carry) if c != out]
     rows = docs.select(F.struct(*keep).alias("doc"), _words(docs, model, column).alias("words"))
     schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return rows.mapInArrow(encode, schema).select("doc.*", F.col("ids").alias(out))
