@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Iterable, Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 KEY = ("stream", "offset")
 
@@ -24,10 +24,13 @@ def distinct_messages(envelope: DataFrame, columns: Optional[Iterable[str]] = No
     any later join or aggregation keyed by (stream, offset).  Only the columns
     the caller asked for are read from Parquet.
     """
-    cols = list(KEY) + [c for c in (columns or envelope.columns) if c not in KEY]
+    cols = list(KEY) + [c for c in (envelope.columns if columns is None else columns) if c not in KEY]
     return envelope.select(*cols).repartition(*KEY).distinct()
 
 
-def first_copy_per_offset(envelope: DataFrame) -> DataFrame:
-    """Keep one row per (stream, offset) without assuming copies are equal."""
-    return envelope.dropDuplicates(list(KEY))
+def distinct_values(envelope: DataFrame, *values: Column) -> DataFrame:
+    """One row per (stream, offset) with ``values``, computed before copies are dropped.
+
+    A length, a flag or a key taken from a body is shuffled instead of the body.
+    """
+    return envelope.select(*KEY, *values).repartition(*KEY).distinct()

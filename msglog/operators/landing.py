@@ -58,31 +58,22 @@ def high_water_marks(archive: DataFrame) -> DataFrame:
     return archive.groupBy("stream").agg(F.max("offset").alias("archived_to"))
 
 
-def above_marks(incoming: DataFrame, marks: DataFrame) -> DataFrame:
-    """Rows whose offset lies above their queue's largest archived offset (all rows of a new queue).
-
-    ``marks`` has one row per queue, so the join plans as a broadcast when
-    Spark's size estimate allows it and as a shuffle join otherwise.
-    """
-    return (
-        incoming.join(marks, "stream", "left")
-        .where(F.col("archived_to").isNull() | (F.col("offset") > F.col("archived_to")))
-        .select(*ENVELOPE_COLUMNS)
-    )
-
-
 def append_to_log(spark: SparkSession, incoming: DataFrame, path: str) -> None:
-    """Append ``incoming`` envelopes to the archive at ``path``, above each queue's last offset.
+    """Append the ``incoming`` envelopes that the archive at ``path`` lacks.
 
-    Offsets at or below a queue's largest archived offset are already in the
-    log, so a rerun after a crash (the output commit is all or nothing) or a
-    delivery seen twice writes nothing twice.
+    Offsets above a queue's largest archived offset are new without a look at the
+    archive's rows.  Lower ones are appended if the archive lacks them, so a file
+    that arrives late loses nothing, while a rerun after a crash or a delivery seen
+    twice writes nothing twice.
     """
-    if archive_exists(spark, path):
-        fresh = above_marks(incoming, high_water_marks(read_archive(spark, path)))
-        write_archive(fresh, path, "append")
-    else:
+    if not archive_exists(spark, path):
         write_archive(incoming, path, "overwrite")
+        return
+    archive = read_archive(spark, path)
+    marked = incoming.join(high_water_marks(archive), "stream", "left").withColumn(
+        "new", F.col("archived_to").isNull() | (F.col("offset") > F.col("archived_to")))
+    above, below = (marked.where(c).select(*ENVELOPE_COLUMNS) for c in ("new", "NOT new"))
+    write_archive(above.unionByName(missing_from_archive(archive, below)), path, "append")
 
 
 def offset_bounds(rows: DataFrame) -> DataFrame:
@@ -118,3 +109,17 @@ def merge_into_archive(spark: SparkSession, incoming: DataFrame, path: str) -> N
         write_archive(incoming, path, "overwrite")
         return
     write_archive(missing_from_archive(read_archive(spark, path), incoming), path, "append")
+
+
+def expired_below(envelope: DataFrame, readers: DataFrame, days: int) -> DataFrame:
+    """Per queue, the smallest offset that must stay, as ``first_kept``.
+
+    A message may go once it is more than ``days`` older than its queue's latest one and
+    every consumer in ``readers`` (stream, position) has read it.  Messages go from the
+    oldest offset up to the first that may not.
+    """
+    latest = envelope.groupBy("stream").agg(F.max("timestamp_ms").alias("latest"))
+    read_to = readers.groupBy("stream").agg(F.min("position").alias("read_to"))
+    limits = latest.join(read_to, "stream", "left").withColumn("oldest", F.col("latest") - F.lit(days * 86_400_000))
+    stays = (F.col("timestamp_ms") >= F.col("oldest")) | F.coalesce(F.col("offset") > F.col("read_to"), F.lit(False))
+    return envelope.select(*KEY, "timestamp_ms").join(limits, "stream").where(stays).groupBy("stream").agg(F.min("offset").alias("first_kept"))

@@ -7,6 +7,7 @@ echoed in offsets, logs, errors or result tables.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import Mapping, Optional
 
@@ -42,6 +43,8 @@ NUM_PARTITIONS = "numpartitions"
 ON_TIMEOUT = "ontimeout"
 ON_BAD_BODY = "onbadbody"
 STREAMS = "streams"
+# The last offset already read of each queue, as a JSON object.
+RESUME_AFTER = "resumeafter"
 
 ON_TIMEOUT_MODES = ("fail", "partial")
 ON_BAD_BODY_MODES = ("fail", "null")
@@ -91,6 +94,7 @@ class ReaderOptions:
     num_partitions: Optional[int]
     position_path: Optional[str]
     streams: Optional[tuple]
+    resume_after: Mapping[str, int]
 
     def __repr__(self) -> str:  # never show the password
         return f"ReaderOptions(queue={self.queue!r}, host={self.host!r}, port={self.port})"
@@ -134,6 +138,7 @@ def resolve(options: Mapping[str, str], require_queue: bool = True) -> tuple[Rea
         path=opts.get(PATH),
         num_partitions=parts,
         position_path=opts.get(OFFSET_CHECKPOINT_PATH),
-        streams=tuple(s for s in streams.split(",") if s) if streams else None,
+        streams=tuple(json.loads(streams)) if streams else None,
+        resume_after=json.loads(opts.get(RESUME_AFTER, "{}")),
     )
     return settings, opts.get(PASSWORD, DEFAULTS[PASSWORD])

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msglog.functions import decode as D
+from msglog.functions.bodies import is_json_object
 from msglog.functions.text import EDGE_SPACE_PATTERN, simple_lower, trim_space
+from msglog.operators.dedupe import distinct_messages, distinct_values
+from msglog.operators.drift import presence_changes
 from msglog.operators.ordering import previous_in_order
 from msglog.operators.ranges import select_queue
 from msglog.plans.common import (
@@ -32,11 +35,14 @@ def n_rows():
 
 def routing_key_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per routing key: messages, distinct publishers and decoded body bytes."""
-    msgs = messages(spark, folder, ["annotations", "properties", "body_kind", "body"])
-    return msgs.groupBy(D.routing_key().alias("routingKey")).agg(
+    msgs = distinct_values(
+        envelopes(spark, folder), D.routing_key().alias("routingKey"), publisher_text().alias("publisher"),
+        F.octet_length(D.body_text(on_bad_body="null")).alias("bytes"),
+    )
+    return msgs.groupBy("routingKey").agg(
         n_rows().alias("messages"),
-        F.countDistinct(publisher_text()).alias("distinct_publishers"),
-        F.coalesce(F.sum(F.octet_length(D.body_text(on_bad_body="null"))), F.lit(0)).cast("long").alias("body_bytes"),
+        F.countDistinct("publisher").alias("distinct_publishers"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("body_bytes"),
     )
 
 
@@ -76,8 +82,6 @@ DEFAULT_SELECTED_QUEUE = "notificações"
 
 def select_messages(envelope: DataFrame, queue: str, on_bad_body: str = "fail") -> DataFrame:
     """Decoded messages of one queue (exact name match; the name is required)."""
-    from msglog.operators.dedupe import distinct_messages
-
     rows = distinct_messages(select_queue(envelope, queue))
     return D.to_rows(rows, include_offset=True, on_bad_body=on_bad_body)
 
@@ -239,9 +243,11 @@ WHERE rank <= 3
 
 def body_size_by_routing_key(spark: SparkSession, folder: str) -> DataFrame:
     """Raw body size statistics per queue and routing key."""
-    msgs = messages(spark, folder, ["annotations", "body"]).where(F.col("body").isNotNull())
-    size = D.body_bytes().cast("long")
-    return msgs.groupBy("stream", D.routing_key().alias("routingKey")).agg(
+    msgs = distinct_values(
+        envelopes(spark, folder).where(F.col("body").isNotNull()), D.routing_key().alias("routingKey"), D.body_bytes().cast("long").alias("size")
+    )
+    size = F.col("size")
+    return msgs.groupBy("stream", "routingKey").agg(
         n_rows().alias("messages"),
         F.min(size).alias("min_bytes"),
         F.max(size).alias("max_bytes"),
@@ -261,17 +267,13 @@ GROUP BY 1, 2
 """
 
 
-def is_json_object(text):
-    """True when ``text`` parses as one complete JSON object (white space around allowed)."""
-    parsed = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-
-
 def body_json_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Per queue and content type: messages, bodies that are JSON objects, and the rest."""
-    msgs = messages(spark, folder, ["properties", "body_kind", "body"])
-    valid = is_json_object(D.body_text(on_bad_body="null"))
-    return msgs.groupBy("stream", D.header("content_type").alias("content_type")).agg(
+    msgs = distinct_values(
+        envelopes(spark, folder), D.header("content_type").alias("content_type"), is_json_object(D.body_text(on_bad_body="null")).alias("valid")
+    )
+    valid = F.col("valid")
+    return msgs.groupBy("stream", "content_type").agg(
         n_rows().alias("messages"),
         F.count(F.when(valid, True)).alias("json_objects"),
         F.count(F.when(~valid, True)).alias("invalid"),
@@ -292,16 +294,10 @@ DEFAULT_SEARCH_TERM = "Grün"
 
 def search_bodies(envelope: DataFrame, term: str) -> DataFrame:
     """Messages whose lower-cased body contains the lower-cased ``term``."""
-    from msglog.operators.dedupe import distinct_messages
-
     if not term:
         raise ValueError("search term must not be empty")
-    msgs = distinct_messages(envelope, ["annotations", "body_kind", "body"])
-    pos = F.instr(simple_lower(D.body_text(on_bad_body="null")), simple_lower(F.lit(term)))
-    return (
-        msgs.select("stream", "offset", D.routing_key().alias("routingKey"), pos.cast("int").alias("position"))
-        .where(F.col("position") > 0)
-    )
+    pos = F.instr(simple_lower(D.body_text(on_bad_body="null")), simple_lower(F.lit(term))).cast("int")
+    return distinct_values(envelope.where(pos > 0), D.routing_key().alias("routingKey"), pos.alias("position"))
 
 
 def body_search(spark: SparkSession, folder: str, term: str = DEFAULT_SEARCH_TERM) -> DataFrame:
@@ -350,8 +346,6 @@ def routing_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     producers.  Messages without a string routing key still count as the
     queue being observed that day.
     """
-    from msglog.operators.drift import presence_changes
-
     msgs = messages(spark, folder, ["timestamp_ms", "annotations"])
     daily = msgs.groupBy("stream", D.routing_key().alias("routingKey"), D.utc_day().alias("day")).agg(
         n_rows().alias("messages")
@@ -398,12 +392,9 @@ def body_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     rejecting its messages.  ``messages`` is how many bodies carried the field
     on that day.  Messages without a string routing key form their own group.
     """
-    from msglog.operators.drift import presence_changes
-
-    msgs = messages(spark, folder, ["timestamp_ms", "annotations", "body_kind", "body"])
     text = D.body_text(on_bad_body="null")
-    bodies = msgs.select(
-        "stream",
+    bodies = distinct_values(
+        envelopes(spark, folder),
         D.routing_key().alias("routingKey"),
         D.utc_day().alias("day"),
         F.when(is_json_object(text), F.array_distinct(F.json_object_keys(text))).alias("fields"),

@@ -33,10 +33,6 @@ def publisher_text(properties="properties"):
     return D.header("publisher_id", properties)
 
 
-def exact(value) -> F.Column:
-    return F.lit(value)
-
-
 # DuckDB building blocks for the reference SQL of the jobs.  ``offset`` is a
 # reserved word in DuckDB and is always quoted.
 DISTINCT_ENVELOPES_SQL = (

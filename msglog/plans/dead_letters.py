@@ -93,3 +93,28 @@ JOIN (SELECT stream, "offset", count(*) AS rejections, CAST(max(attempts) AS INT
              list_sort(list_distinct(list(consumer))) AS consumers
       FROM dead_letters GROUP BY 1, 2) d ON m.stream = d.stream AND m."offset" = d."offset"
 """
+
+
+def redrive_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every dead-lettered message that was redriven: what became of the first and the last redrive.
+
+    A redrive counts from the message's earliest rejection on; its copies count once.
+    """
+    key = ["stream", "offset", "consumer"]
+    letters = load(spark, folder, "dead_letters").groupBy(*key).agg(F.min("rejected_at").alias("rejected_at"))
+    redrives = load(spark, folder, "redrives").groupBy(*key, "redrive_id").agg(
+        F.min_by(F.struct("redriven_at", F.lower(trim_space(F.col("outcome"))).alias("outcome")), "redriven_at").alias("r"))
+    after = redrives.join(letters, key).where(F.col("r.redriven_at") >= F.col("rejected_at"))
+    order = F.struct("r.redriven_at", "redrive_id")
+    return after.groupBy(*key, "rejected_at").agg(
+        F.min_by("r", order).alias("first"), n_rows().alias("redrives"), F.max_by("r", order).alias("last"),
+    ).select(*key, "rejected_at", "first.redriven_at", "first.outcome", "redrives", F.col("last.outcome").alias("last_outcome"))
+
+
+REDRIVE_OUTCOMES_SQL = """
+WITH l AS (SELECT stream, "offset", consumer, min(rejected_at) AS rejected_at FROM dead_letters GROUP BY ALL),
+r AS (SELECT DISTINCT redrive_id, stream, "offset", consumer, redriven_at, {'o': lower(trim(outcome))} AS outcome FROM redrives)
+SELECT stream, "offset", consumer, rejected_at, min(redriven_at) AS redriven_at, arg_min(outcome, (redriven_at, redrive_id)).o AS outcome,
+       count(DISTINCT redrive_id) AS redrives, arg_max(outcome, (redriven_at, redrive_id)).o AS last_outcome
+FROM l JOIN r USING (stream, "offset", consumer) WHERE redriven_at >= rejected_at GROUP BY ALL
+"""

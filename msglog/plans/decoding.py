@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from msglog.functions import decode as D
+from msglog.operators.dedupe import distinct_messages
 from msglog.plans.common import (
     BODY_TEXT_SQL,
     DECODED_SQL,
@@ -19,12 +21,12 @@ from msglog.plans.common import (
     envelopes,
     messages,
 )
+from msglog.schema import ENVELOPE_SCHEMA
+from msglog.session import work_dir
 
 
 def decode_messages(envelope: DataFrame, on_bad_body: str = "fail") -> DataFrame:
     """One public row per distinct (stream, offset), keeping stream and offset."""
-    from msglog.operators.dedupe import distinct_messages
-
     return D.to_rows(distinct_messages(envelope), include_offset=True, include_stream=True, on_bad_body=on_bad_body)
 
 
@@ -87,8 +89,6 @@ FROM (SELECT stream, "offset", {HEADERS_MAP_SQL} AS h
 
 
 def body_text_frame(envelope: DataFrame, on_bad_body: str = "fail") -> DataFrame:
-    from msglog.operators.dedupe import distinct_messages
-
     good = D.is_data_body()
     return distinct_messages(envelope, ["body_kind", "body"]).select(
         "stream",
@@ -135,8 +135,6 @@ def quarantine_reason():
 
 def split_valid(envelope: DataFrame):
     """Split distinct envelopes into (passing decoded rows, quarantined raw rows with reason)."""
-    from msglog.operators.dedupe import distinct_messages
-
     checked = distinct_messages(envelope).withColumn("reason", quarantine_reason())
     passing = D.to_rows(checked.where(F.col("reason").isNull()), include_offset=True, include_stream=True)
     quarantine = checked.where(F.col("reason").isNotNull())
@@ -151,9 +149,11 @@ def write_validated(envelope: DataFrame, passing_path: str, quarantine_path: str
 
 
 def envelope_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine: messages whose body cannot be decoded, with a reason."""
-    checked = messages(spark, folder, ["body_kind", "body"]).withColumn("reason", quarantine_reason())
-    return checked.where(F.col("reason").isNotNull()).select(
+    """Write the log split into decoded rows and a raw quarantine; return the quarantine with its reasons."""
+    run = work_dir(spark, "validated")
+    write_validated(envelopes(spark, folder), f"{run}/rows", f"{run}/quarantine")
+    schema = StructType([*ENVELOPE_SCHEMA.fields, StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(f"{run}/quarantine").select(
         "stream", "offset", "reason", "body_kind", D.body_bytes().cast("long").alias("body_bytes")
     )
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglog.functions import decode as D
+from msglog.operators.dedupe import distinct_values
 from msglog.operators.ordering import previous_in_order, running_max_upto
-from msglog.plans.common import DECODED_SQL, messages, publisher_text
+from msglog.plans.common import DECODED_SQL, envelopes, messages, publisher_text
 from msglog.tables import load
 
 
@@ -55,7 +56,9 @@ LEFT JOIN publishers p ON m.publisher_id = p.publisher_id
 
 def publisher_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, distinct publishers and raw body bytes per team and UTC day."""
-    msgs = messages(spark, folder, ["timestamp_ms", "properties", "body"])
+    msgs = distinct_values(
+        envelopes(spark, folder), F.col("timestamp_ms"), F.col("properties"), D.body_bytes().alias("size")
+    )
     pubs = load(spark, folder, "publishers").select(
         "publisher_id", F.lower(F.trim("team")).alias("team_norm")
     )
@@ -63,7 +66,7 @@ def publisher_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return joined.groupBy(F.col("team_norm").alias("team"), D.utc_day().alias("day")).agg(
         n_rows().alias("messages"),
         F.countDistinct(F.when(F.col("matched"), F.col("publisher_id"))).alias("publishers"),
-        F.coalesce(F.sum(D.body_bytes()), F.lit(0)).cast("long").alias("body_bytes"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("body_bytes"),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglog.functions import decode as D
-from msglog.plans.common import messages
+from msglog.operators.dedupe import distinct_values
+from msglog.plans.common import envelopes, messages
 
 
 def body_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,11 +16,10 @@ def body_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     ``percentile_approx`` keeps a mergeable quantile summary per task; with
     accuracy 10,000 the rank error is at most 0.01% of the queue's messages.
     """
-    size = D.body_bytes().cast("long")
-    msgs = messages(spark, folder, ["body"]).where(F.col("body").isNotNull())
+    msgs = distinct_values(envelopes(spark, folder).where(F.col("body").isNotNull()), D.body_bytes().cast("long").alias("size"))
     q = msgs.groupBy("stream").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.percentile_approx(size, [0.5, 0.9, 0.99], 10_000).alias("q"),
+        F.percentile_approx("size", [0.5, 0.9, 0.99], 10_000).alias("q"),
     )
     return q.select(
         "stream", "messages",

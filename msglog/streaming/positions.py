@@ -1,6 +1,6 @@
 """The position table: one row per finished batch of a consumer.
 
-A sink appends ``(consumer, checkpoint, batch_id, end_offset, committed_at)``
+A sink appends ``(consumer, checkpoint, batch_id, end_offset, committed_at, stream)``
 only after the batch's output is written, so the largest stored end offset is
 always a position whose data is safe.  Reading or writing the table never
 fails silently: a table that exists but cannot be read, or lacks a column,
@@ -10,6 +10,9 @@ means "no positions yet".
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,9 @@ POSITION_SCHEMA = StructType(
 
 POSITION_COLUMNS = [f.name for f in POSITION_SCHEMA.fields]
 
+# The queue that a position belongs to; tables written without it stay readable.
+QUEUE_COLUMN = "stream"
+
 
 class PositionStoreError(RuntimeError):
     """The position table could not be read or written."""
@@ -51,23 +57,28 @@ def check_schema(df: DataFrame, path: str) -> DataFrame:
     return df.select(*POSITION_COLUMNS)
 
 
-def read_positions(spark: SparkSession, path: str, must_exist: bool = False) -> DataFrame:
-    """The stored positions at ``path``; empty when no table exists there yet."""
+def read_positions(spark: SparkSession, path: str, must_exist: bool = False, with_queue: bool = False) -> DataFrame:
+    """The stored positions at ``path``, with their queue if asked for; empty when no table exists there yet."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException as err:
         if _missing(err) and not must_exist:
-            return spark.createDataFrame([], POSITION_SCHEMA)
+            empty = spark.createDataFrame([], POSITION_SCHEMA)
+            return empty.withColumn(QUEUE_COLUMN, F.lit(None).cast("string")) if with_queue else empty
         raise PositionStoreError(f"cannot read position table {path}: {err}") from err
     except Exception as err:
         raise PositionStoreError(f"cannot read position table {path}: {err}") from err
-    return check_schema(df, path)
+    checked = check_schema(df, path)
+    if not with_queue:
+        return checked
+    return df.select(*POSITION_COLUMNS, (F.col(QUEUE_COLUMN) if QUEUE_COLUMN in df.columns else F.lit(None).cast("string")).alias(QUEUE_COLUMN))
 
 
 def append_positions(rows: DataFrame, path: str) -> None:
     """Append finished batches' positions; any write failure is raised."""
+    queue = F.col(QUEUE_COLUMN) if QUEUE_COLUMN in rows.columns else F.lit(None)
     out = rows.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSITION_SCHEMA.fields]
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSITION_SCHEMA.fields], queue.cast("string").alias(QUEUE_COLUMN)
     )
     try:
         out.write.mode("append").parquet(path)
@@ -76,12 +87,17 @@ def append_positions(rows: DataFrame, path: str) -> None:
 
 
 def record_position(spark: SparkSession, path: str, consumer: str, checkpoint: str,
-                    batch_id: int, end_offset: int) -> None:
-    """Append one finished batch's position."""
-    import datetime as dt
+                    batch_id: int, ends: Mapping[str, int]) -> None:
+    """Append one finished batch's last offset in each queue it read."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(consumer, checkpoint, int(batch_id), int(end), now, queue) for queue, end in ends.items()]
+    append_positions(spark.createDataFrame(rows, StructType([*POSITION_SCHEMA.fields, StructField(QUEUE_COLUMN, StringType())])), path)
+
 
-    row = [(consumer, checkpoint, int(batch_id), int(end_offset), dt.datetime.now(dt.timezone.utc))]
-    append_positions(spark.createDataFrame(row, POSITION_SCHEMA), path)
+def queue_positions(spark: SparkSession, path: str, consumer: str) -> dict:
+    """The last offset that ``consumer`` has finished in each queue; empty when no table exists yet."""
+    stored = read_positions(spark, path, with_queue=True).where((F.col("consumer") == consumer) & F.col(QUEUE_COLUMN).isNotNull())
+    return {r[0]: r[1] for r in stored.groupBy(QUEUE_COLUMN).agg(F.max("end_offset")).collect()}
 
 
 def latest_positions(positions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (DL.dead_letter_rates, DL.DEAD_LETTER_RATES_SQL),
     (DL.dead_letter_reasons, DL.DEAD_LETTER_REASONS_SQL),
     (DL.dead_letter_redrive, DL.DEAD_LETTER_REDRIVE_SQL),
+    (DL.redrive_outcomes, DL.REDRIVE_OUTCOMES_SQL),
 ]
 
 
@@ -76,3 +77,7 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     assert set(keys) == again
     n = duck_rows(sf001, 'SELECT count(*) FROM (SELECT DISTINCT stream, "offset" FROM envelopes)')[0][0]
     assert abs(len(keys) - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9)
+
+
+def test_redrive_outcomes_of_odd_rows(spark, odd):
+    assert_same(DL.redrive_outcomes(spark, odd), odd, DL.REDRIVE_OUTCOMES_SQL)

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from msglog.operators import landing as L
@@ -75,3 +76,27 @@ def test_stream_reads_a_landed_archive_by_queue_folder(spark, sf0001, tmp_path):
     want = env.where("stream = 'orders'").select("offset").distinct().count()
     assert sum(r.n_messages for r in rows) == want
     assert max(r.end_offset for r in rows) == env.where("stream = 'orders'").agg(F.max("offset")).first()[0]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_retention_matches_reference_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(J.archive_retention(spark, path), path, J.ARCHIVE_RETENTION_SQL)
+
+
+def test_retention_keeps_what_a_consumer_has_not_read(spark):
+    # A made-up log for the test, one message a day; offset 3 came late, and the reader stopped at offset 5.
+    day = 86_400_000
+    log = spark.createDataFrame([("q", o, o * day) for o in range(20)], "stream string, offset long, timestamp_ms long")
+    late = log.withColumn("timestamp_ms", F.when(F.col("offset") == 3, 19 * day).otherwise(F.col("timestamp_ms")))
+    readers = spark.createDataFrame([("q", 5), ("q", 12)], "stream string, position long")
+    first = [L.expired_below(*args, 7).first().first_kept for args in ((log, readers), (late, readers), (log, readers.limit(0)))]
+    assert first == [6, 3, 12]
+
+
+def test_late_offsets_below_the_last_one_are_landed(spark, sf0001, tmp_path):
+    archive = str(tmp_path / "log")
+    env = spark.read.parquet(f"{sf0001}/envelopes.parquet").where("stream = 'orders'")
+    for part in ("offset >= 100", "offset < 200", "offset < 200"):
+        L.append_to_log(spark, env.where(part), archive)
+    assert L.read_archive(spark, archive).count() == env.select("offset").distinct().count()

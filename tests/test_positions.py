@@ -4,7 +4,7 @@ import pytest
 
 from msglog.plans import consumers as C
 from msglog.plans import positions as J
-from msglog.streaming.positions import PositionStoreError, read_positions, record_position
+from msglog.streaming.positions import PositionStoreError, queue_positions, read_positions, record_position
 from tests.oracle import assert_same
 
 CASES = [
@@ -14,6 +14,7 @@ CASES = [
     (J.position_audit, J.POSITION_AUDIT_SQL),
     (J.consumer_lag, J.CONSUMER_LAG_SQL),
     (J.commit_latency, J.COMMIT_LATENCY_SQL),
+    (J.consumer_throughput, J.CONSUMER_THROUGHPUT_SQL),
     (J.restart_plan, J.RESTART_PLAN_SQL),
     (J.recover_failed_batch, J.RECOVER_FAILED_BATCH_SQL),
     (J.drain_to_tail, J.DRAIN_TO_TAIL_SQL),
@@ -26,7 +27,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
+@pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
@@ -73,14 +74,51 @@ def test_missing_table_is_empty_but_bad_table_fails(spark, tmp_path):
 
 def test_position_written_then_read(spark, tmp_path):
     path = str(tmp_path / "positions")
-    record_position(spark, path, "c1", "ck", 0, 41)
-    record_position(spark, path, "c1", "ck", 1, 99)
-    rows = read_positions(spark, path).orderBy("batch_id").collect()
-    assert [(r.batch_id, r.end_offset) for r in rows] == [(0, 41), (1, 99)]
+    record_position(spark, path, "c1", "ck", 0, {"orders": 41, "audit": 7})
+    record_position(spark, path, "c1", "ck", 1, {"orders": 99})
+    record_position(spark, path, "c2", "ck2", 5, {"orders": 500})
+    rows = read_positions(spark, path).where("consumer = 'c1'").orderBy("batch_id", "end_offset").collect()
+    assert [(r.batch_id, r.end_offset) for r in rows] == [(0, 7), (0, 41), (1, 99)]
+    assert queue_positions(spark, path, "c1") == {"orders": 99, "audit": 7}
+    assert queue_positions(spark, str(tmp_path / "none"), "c1") == {}
 
 
 def test_unwritable_position_table_fails(spark, tmp_path):
     blocker = tmp_path / "file"
     blocker.write_text("x")
     with pytest.raises(PositionStoreError):
-        record_position(spark, os.path.join(str(blocker), "positions"), "c", "k", 0, 1)
+        record_position(spark, os.path.join(str(blocker), "positions"), "c", "k", 0, {"orders": 1})
+
+
+def test_settings_out_of_range_are_reported_in_their_row(spark):
+    # Made-up settings for the test.
+    options = [{"rmq.queuename": "q"}, {"rmq.queuename": "q", "rmq.port": "99999999999"},
+               {"rmq.queuename": "q", "rmq.maxbatchsize": "9" * 20}]
+    rows = spark.createDataFrame([(str(i), o, None) for i, o in enumerate(options)],
+                                 "consumer string, options map<string,string>, checkpoint string")
+    errors = {r.consumer: r.error for r in C.resolve(rows).collect()}
+    assert errors["0"] is None and errors["1"] and errors["2"]
+
+
+def test_restart_plan_without_a_position_table(spark, sf0001, tmp_path):
+    for name in ("consumers", "batch_log", "envelopes"):
+        os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    assert all(r.source != "position" for r in J.restart_plan(spark, str(tmp_path)).collect())
+
+
+def test_recovery_leaves_the_session_overwrite_mode(spark, sf0001):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    J.recover_failed_batch(spark, sf0001)
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_throughput_counts_no_offset_twice(spark):
+    # Made-up log of offsets 0 to 9 and positions for the test: a repeated row, a regression and a second checkpoint.
+    hour = 3_600_000
+    log = spark.createDataFrame([("q", o, o * hour // 5) for o in [*range(10), 3]], "stream string, offset long, timestamp_ms long")
+    stored = [("c", 4, 1), ("c", 4, 1), ("c", 2, 2), ("c", 7, 3), ("c", 6, 3)]
+    positions = spark.createDataFrame(stored, "consumer string, end_offset long, h int").selectExpr(
+        "consumer", "end_offset", "timestamp_seconds(h * 3600 + 5) AS committed_at")
+    settings = spark.createDataFrame([("c", "q"), ("idle", "none")], "consumer string, queue string")
+    rows = J.throughput(settings, positions, log).selectExpr("consumer", "unix_seconds(hour) div 3600 AS h", "committed", "arrived").collect()
+    assert sorted(map(tuple, rows)) == [("c", 0, 0, 5), ("c", 1, 5, 5), ("c", 3, 3, 0)]
