@@ -112,7 +112,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     pass.  The first and the last text of each task are kept aside and compared
     across tasks in a second, small step.  The last document is followed by the
     first, a single one by itself.  Null texts are empty, and empty texts are all
-    alike.  Repeated ids are ordered by text, null ids come first.
+    alike.  Repeated ids are ordered by a hash of their text, null ids come first.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *[(c, pa.string()) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")],
                         ("near_edited", pa.float64()), ("near_next", pa.float64()), ("part", pa.int64()), ("head", pa.string()), ("tail", pa.string())])
@@ -139,8 +139,10 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found, pa.schema(list(schema)[:7]))
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # Spark samples the keys of a range shuffle on the driver, so whole texts are none.
+    text_hash = F.xxhash64("text")
     inside = written(
-        rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+        rows.repartitionByRange("doc_id", text_hash).sortWithinPartitions("doc_id", text_hash, "text")
         .mapInArrow(neighbours, f"{RESULT}, part long, head string, tail string"), "fingerprints")
     parts = Window.orderBy("part")
     edges = inside.where("part IS NOT NULL").groupBy("part").agg(F.max("head").alias("head"), F.max("tail").alias("tail"), F.max("doc_id").alias("doc_id"))
