@@ -9,91 +9,113 @@ between their place in the text and their place in the rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msglog.llm.common import whole_text
 from msglog.tables import load
 
-_AS_IS = (
-    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES '
-    "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
-)
-_NO_GPL_WARRANTY = (
-    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
-    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
-)
-_GPL_TERMS = "See the GNU General Public License for more details."
-
-# Rules: a licence's SPDX identifier and the sentences that announce it or make up its text, in order.
-RULES = (
-    ("Apache-2.0", ("Licensed under the Apache License, Version 2.0.",)),
-    ("Apache-2.0", (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
-        'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
-        "either express or implied.",
-        "See the License for the specific language governing permissions and limitations under the License.",
-    )),
-    ("Apache-2.0", ("SPDX-License-Identifier: Apache-2.0",)),
-    ("MIT", ("Released under the MIT License.",)),
-    ("MIT", ("Licensed under the MIT License.",)),
-    ("MIT", ("SPDX-License-Identifier: MIT",)),
-    ("MIT", (
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the '
-        '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
-        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
-        "the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions "
-        "of the Software.",
-        _AS_IS,
-        "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, "
-        "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
-    )),
-    ("GPL-3.0-only", ("This work is licensed under the GNU General Public License, version 3.",)),
-    ("GPL-3.0-only", ("SPDX-License-Identifier: GPL-3.0-only",)),
-    ("GPL-3.0-or-later", (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-        _NO_GPL_WARRANTY, _GPL_TERMS,
-    )),
-    ("GPL-2.0-or-later", (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-        _NO_GPL_WARRANTY, _GPL_TERMS,
-    )),
-    ("CC-BY-NC-4.0", ("Licensed under CC BY-NC 4.0.",)),
-    ("CC-BY-4.0", ("Licensed under CC BY 4.0.",)),
-    ("CC-BY-SA-4.0", ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",)),
-    ("CC-BY-4.0", ("This work is licensed under a Creative Commons Attribution 4.0 International License.",)),
-)
-
-# A sentence ends after its final marks and white space, or at an empty line.
-_SENTENCE_END = r"(?<=[.!?])[\s]+|\n[ \t\r]*\n"
+# Licences by the names that statements use for them.
+NAMES = {
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "MIT": ("the MIT License",),
+    "GPL-2.0-only": ("the GNU General Public License, version 2",),
+    "GPL-2.0-or-later": ("the GNU General Public License, version 2 or later",),
+    "GPL-3.0-only": ("the GNU General Public License, version 3",),
+    "GPL-3.0-or-later": ("the GNU General Public License, version 3 or later",),
+    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+
+APACHE_NOTICE = """
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+GNU_NOTICE = """
+This {work} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation, {version}.
+
+This {work} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {kind}General Public License for more details.
+"""
+_GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"))
+
+
+def _published() -> list[tuple[str, str]]:
+    """Every licence's texts, notices and statements in their published layout."""
+    found = [(name, f"{verb} {title}.") for name, titles in NAMES.items() for title in titles
+             for verb in ("Licensed under", "Released under", "This work is licensed under")]
+    found += [(name, f"SPDX-License-Identifier: {name}") for name in NAMES]
+    found += [("Apache-2.0", APACHE_NOTICE)]
+    for name, kind, number in _GNU:
+        for work in ("program", "library"):
+            found.append((f"{name}-only", GNU_NOTICE.format(work=work, kind=kind, version=f"version {number} of the License")))
+            found.append((f"{name}-or-later", GNU_NOTICE.format(
+                work=work, kind=kind, version=f"either version {number} of the License, or (at your option) any later version")))
+    for file in sorted(files("msglog.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        found.append((name, text))
+    return found
+
+
+# Rules: a licence's SPDX identifier and the paragraphs that announce it or make up its text, in order.
+RULES = tuple((name, tuple(re.split(r"\n\s*\n", text.strip()))) for name, text in _published())
+
+# A sentence ends after its final marks and white space.
+_MARKS = r"(?<=[.!?])\s[^\p{L}\p{N}]*"
+# Paragraphs are parted by lines without letters and digits, such as the empty lines of a comment.
+_PARAGRAPHS = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+
+
+def sentence_views(text: Column) -> list[Column]:
+    """The sentences of a text, once with the ends of paragraphs as ends of sentences and once without."""
+    return [F.split(text, f"{_MARKS}|{_PARAGRAPHS}"), F.split(text, _MARKS)]
 
 
 def normalised(sentence: Column) -> Column:
-    """Letters and digits in lower case, with one space for all that lies between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Letters and digits in lower case, with one space for all that lies between them; links lose their http or https."""
+    return F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}\p{N}]+|^)(?:https?://)?", " "))
 
 
 def rule_sentences(spark: SparkSession, rules=RULES) -> DataFrame:
-    """One row per sentence of every rule: the rule, its licence and length, and the sentence's place in it."""
-    rows = [(i, name, len(sentences), place, s) for i, (name, sentences) in enumerate(rules) for place, s in enumerate(sentences)]
-    table = spark.createDataFrame(rows, "rule int, license string, length int, step int, sentence string")
-    return table.select("rule", "license", "length", "step", F.xxhash64(normalised(F.col("sentence"))).alias("sentence_id"))
+    """One row per sentence of every rule and view: the rule, its licence and length, and the sentence's place in it."""
+    texts = spark.createDataFrame([(i, name, "\n\n".join(parts)) for i, (name, parts) in enumerate(rules)], "rule int, license string, text string")
+    return (
+        texts.select("rule", "license", F.explode(F.array_distinct(F.array(*sentence_views(F.col("text"))))).alias("sentences"))
+        .select(F.xxhash64("rule", "sentences").alias("rule"), "license", F.size("sentences").alias("length"), F.posexplode("sentences").alias("step", "sentence"))
+        .select("rule", "license", "length", "step", F.xxhash64(normalised(F.col("sentence"))).alias("sentence_id"))
+    )
 
 
 def find_licenses(docs: DataFrame, rules=RULES) -> DataFrame:
     """One row per document and licence found in it, with how often and at which sentence it starts first.
 
     Line breaks count once as white space, for notices that are wrapped, and once as
-    sentence ends, for notices on a line of their own.  Documents without a licence,
-    null and empty texts give no rows; rows that repeat give the same one row.  The
-    rules are few and fixed, so every task holds them, and only sentences known from
-    a rule leave the task that reads them.
+    sentence ends, for notices on a line of their own.  A notice inside a longer text
+    that is found, such as the sample at the end of a licence, does not count.
+    Documents without a licence, null and empty texts give no rows; rows that repeat
+    give the same one row.  The rules are few and fixed, so every task holds them, and
+    only sentences known from a rule leave the task that reads them.
     """
     text = whole_text()
-    views = F.array(F.split(text, _SENTENCE_END), F.split(text, r"\n"), F.flatten(F.transform(F.split(text, r"\n"), lambda line: F.split(line, _SENTENCE_END))))
+    lines = F.split(text, r"\n")
+    views = F.array(*sentence_views(text), lines, F.flatten(F.transform(lines, lambda line: F.split(line, _MARKS))))
     known = rule_sentences(docs.sparkSession, rules)
     found = (
         docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(views).alias("view", "sentences"))
@@ -105,7 +127,10 @@ def find_licenses(docs: DataFrame, rules=RULES) -> DataFrame:
         found.groupBy("doc_id", "text_id", "view", "rule", "license", "length", (F.col("place") - F.col("step")).alias("start"))
         .agg(F.countDistinct("step").alias("steps")).where("steps = length")
     )
-    per_view = whole.groupBy("doc_id", "license", "text_id", "view").agg(F.countDistinct("start").alias("n"), F.min("start").alias("first"))
+    before = Window.partitionBy("doc_id", "text_id", "view").orderBy("start", F.desc("length"), "license").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("start") + F.col("length")
+    outer = whole.withColumn("inside", F.coalesce(F.max(end).over(before) >= end, F.lit(False))).where("NOT inside")
+    per_view = outer.groupBy("doc_id", "license", "text_id", "view").agg(F.countDistinct("start").alias("n"), F.min("start").alias("first"))
     return per_view.groupBy("doc_id", "license").agg(F.max("n").alias("n_matches"), F.min("first").alias("first_sentence"))
 
 

@@ -25,3 +25,30 @@ def test_stated_licences_of_the_table(spark, sf001):
     lines = {s[0]: name for name, s in licenses.RULES if len(s) == 1}
     want = {(i, name) for i, text in texts.items() for line, name in lines.items() if line in text}
     assert {(r["doc_id"], r["license"]) for r in licenses.document_licenses(spark, sf001).collect()} == want
+
+
+def test_published_layouts(rows):
+    # Every text with its own line breaks and empty lines, as a file of its own and as a comment on top of code.
+    texts = [(name, "\n\n".join(paragraphs)) for name, paragraphs in licenses.RULES]
+    files = [f"A title\n\nCopyright (c) 2020 Example\n\n{text}\n\nThe end" for _, text in texts]
+    comments = ["/*\n" + "\n".join(f" * {line}".rstrip() for line in file.split("\n")) + "\n */\nint x;" for file in files]
+    want = {(i, name): 1 for i, (name, _) in enumerate(texts * 2)}
+    assert found(rows(list(enumerate(files + comments)))) == want
+
+
+def test_a_wrapped_notice_with_its_link_on_a_line_of_its_own(rows):
+    notice = """# Copyright 2020 Example
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+"""
+    assert found(rows([(1, notice), (2, notice.replace("#", "")), (3, notice.replace("either", "neither"))])) == {(1, "Apache-2.0"): 1, (2, "Apache-2.0"): 1}
