@@ -5,6 +5,16 @@ A sentence known from a licence stands for its identifier, and a licence is foun
 where identifiers follow each other exactly as in one of its rules.  That makes a
 match a matter of counting: the sentences of a rule all have the same distance
 between their place in the text and their place in the rule.
+
+Covered are, by their SPDX identifiers:
+
+- full texts: Apache-2.0, BSD-2-Clause, BSD-3-Clause, CC0-1.0, GPL-2.0, GPL-3.0, ISC,
+  LGPL-2.1, LGPL-3.0, MIT, MPL-2.0 and Unlicense; a GNU text alone counts as "only";
+- the standard notices of Apache-2.0, MPL-2.0 and the GNU licences, AGPL-3.0 included;
+- one-line statements and SPDX lines of these and of CC-BY, CC-BY-SA and CC-BY-NC 4.0.
+
+Other licences, and texts with changed words, such as a BSD text that names its
+owner in the conditions, are not found.
 """
 
 from __future__ import annotations
@@ -21,11 +31,23 @@ from msglog.tables import load
 # Licences by the names that statements use for them.
 NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License"),
+    "ISC": ("the ISC License",),
     "MIT": ("the MIT License",),
+    "MPL-2.0": ("the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"),
+    "Unlicense": ("the Unlicense",),
     "GPL-2.0-only": ("the GNU General Public License, version 2",),
     "GPL-2.0-or-later": ("the GNU General Public License, version 2 or later",),
     "GPL-3.0-only": ("the GNU General Public License, version 3",),
     "GPL-3.0-or-later": ("the GNU General Public License, version 3 or later",),
+    "LGPL-2.1-only": ("the GNU Lesser General Public License, version 2.1",),
+    "LGPL-2.1-or-later": ("the GNU Lesser General Public License, version 2.1 or later",),
+    "LGPL-3.0-only": ("the GNU Lesser General Public License, version 3",),
+    "LGPL-3.0-or-later": ("the GNU Lesser General Public License, version 3 or later",),
+    "AGPL-3.0-only": ("the GNU Affero General Public License, version 3",),
+    "AGPL-3.0-or-later": ("the GNU Affero General Public License, version 3 or later",),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
@@ -44,6 +66,11 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License.
 """
+MPL_NOTICE = """
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
 GNU_NOTICE = """
 This {work} is free software: you can redistribute it and/or modify
 it under the terms of the GNU {kind}General Public License as published by
@@ -54,7 +81,10 @@ but WITHOUT ANY WARRANTY; without even the implied warranty of
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
 GNU {kind}General Public License for more details.
 """
-_GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"))
+_GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))
+
+# What follows this line in a licence's file explains how to apply it, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def _published() -> list[tuple[str, str]]:
@@ -62,7 +92,7 @@ def _published() -> list[tuple[str, str]]:
     found = [(name, f"{verb} {title}.") for name, titles in NAMES.items() for title in titles
              for verb in ("Licensed under", "Released under", "This work is licensed under")]
     found += [(name, f"SPDX-License-Identifier: {name}") for name in NAMES]
-    found += [("Apache-2.0", APACHE_NOTICE)]
+    found += [("Apache-2.0", APACHE_NOTICE), ("MPL-2.0", MPL_NOTICE)]
     for name, kind, number in _GNU:
         for work in ("program", "library"):
             found.append((f"{name}-only", GNU_NOTICE.format(work=work, kind=kind, version=f"version {number} of the License")))
@@ -71,6 +101,10 @@ def _published() -> list[tuple[str, str]]:
     for file in sorted(files("msglog.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
         name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         found.append((name, text))
+        if _END_OF_TERMS in text:
+            found.append((name, text[: text.index(_END_OF_TERMS)]))
+        if name.startswith("BSD"):
+            found.append((name, re.sub(r"(?m)^\d\. ", "* ", text)))
     return found
 
 

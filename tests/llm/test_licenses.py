@@ -1,3 +1,5 @@
+from importlib.resources import files
+
 from msglog.llm import licenses
 from msglog.tables import load
 
@@ -30,10 +32,10 @@ def test_stated_licences_of_the_table(spark, sf001):
 def test_published_layouts(rows):
     # Every text with its own line breaks and empty lines, as a file of its own and as a comment on top of code.
     texts = [(name, "\n\n".join(paragraphs)) for name, paragraphs in licenses.RULES]
-    files = [f"A title\n\nCopyright (c) 2020 Example\n\n{text}\n\nThe end" for _, text in texts]
-    comments = ["/*\n" + "\n".join(f" * {line}".rstrip() for line in file.split("\n")) + "\n */\nint x;" for file in files]
+    tops = [f"A title\n\nCopyright (c) 2020 Example\n\n{text}\n\nThe end" for _, text in texts]
+    comments = ["/*\n" + "\n".join(f" * {line}".rstrip() for line in file.split("\n")) + "\n */\nint x;" for file in tops]
     want = {(i, name): 1 for i, (name, _) in enumerate(texts * 2)}
-    assert found(rows(list(enumerate(files + comments)))) == want
+    assert found(rows(list(enumerate(tops + comments)))) == want
 
 
 def test_a_wrapped_notice_with_its_link_on_a_line_of_its_own(rows):
@@ -52,3 +54,11 @@ def test_a_wrapped_notice_with_its_link_on_a_line_of_its_own(rows):
 # limitations under the License.
 """
     assert found(rows([(1, notice), (2, notice.replace("#", "")), (3, notice.replace("either", "neither"))])) == {(1, "Apache-2.0"): 1, (2, "Apache-2.0"): 1}
+
+
+def test_common_licences_and_the_sample_notice_at_their_end(rows):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "LGPL-2.1-or-later", "AGPL-3.0-only", "CC0-1.0", "Unlicense", "GPL-2.0-only"]
+    texts = files("msglog.llm").joinpath("license_texts")
+    full = ["Apache-2.0", "GPL-3.0-only", "MPL-2.0"]
+    docs = [f"# SPDX-License-Identifier: {name}\nimport os" for name in names] + [texts.joinpath(f"{name}.txt").read_text("utf-8") for name in full]
+    assert found(rows(list(enumerate(docs)))) == {(i, name): 1 for i, name in enumerate(names + full)}
