@@ -39,6 +39,8 @@ COUNTERS_LOG2 = 16
 FILTER_LOG2 = 24
 # Signatures have 256 bits and cover about this many shingles.
 SIGNED = 256
+# Texts whose index entries a task holds at once.
+INDEXED_TEXTS = 512
 # A task compares two blocks of at most so many sets and shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 21
@@ -113,9 +115,9 @@ def _entries(docs: DataFrame, classes: np.ndarray, width: int, percent: int) ->
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = shared.value, set()
-        for batch in batches:
+        for texts in (b.column(0).slice(i, INDEXED_TEXTS) for b in batches for i in range(0, len(b), INDEXED_TEXTS)):
             parts: list[tuple] = []
-            for text in utf8_rows(batch.column(0)):
+            for text in utf8_rows(texts):
                 shingles = shingle_set(text, width)
                 n = len(shingles)
                 if not n or (set_id := _set_id(shingles)) in seen:
