@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -143,3 +143,15 @@ def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
         held.append(batch.slice(first_of_last))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def runs_of(lengths: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows of the given lengths into runs (start, end) of at most ``most`` in all; a longer row is a run of its own."""
+    start, held = 0, 0
+    for i, length in enumerate(lengths):
+        if i > start and held + length > most:
+            yield start, i
+            start, held = i, 0
+        held += length
+    if start < len(lengths):
+        yield start, len(lengths)

@@ -140,7 +140,7 @@ def _decoded(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
         return pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
 
 
-def _model(tokenizer: str) -> dict:
+def read_tokenizer(tokenizer: str) -> dict:
     """The tokenizer's file; only byte-level vocabularies whose ids follow the order of merges are read."""
     with open(tokenizer, encoding="utf-8") as file:
         model = json.load(file)
@@ -158,7 +158,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out:
     the ids, all by default; leave out the text if it is not needed, as every kept
     column passes through the Python workers.
     """
-    model = _model(tokenizer)
+    model = read_tokenizer(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((piece_bytes(model), _special(model), word_table(docs, model, column)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +177,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, column: str = "text", out:
 
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``n_tokens`` of every document's whole text, one row each."""
-    model = _model(tokenizer)
+    model = read_tokenizer(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((piece_bytes(model), _special(model), word_table(docs, model)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +195,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str, column: str = "ids", ou
     Null ids and ids outside the vocabulary stand for nothing; null or no ids give
     an empty text; bytes that are not UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(_model(tokenizer)))
+    shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(read_tokenizer(tokenizer)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array([*shared.value, b""], pa.binary())
@@ -215,7 +215,7 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     Encodes and decodes in one pass, so that ids and decoded texts stay in the task that made them.
     """
-    model = _model(tokenizer)
+    model = read_tokenizer(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((piece_bytes(model), _special(model), word_table(docs, model)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
