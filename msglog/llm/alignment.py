@@ -31,9 +31,9 @@ from msglog.tables import load
 
 PIECES = "piece_bpe_32k.model"
 
-# Text that a task encodes at once, and tokens that it works on at once.
+# Text that a task encodes at once, and links that it counts at once.
 SLICE_BYTES = 1 << 20
-SLICE_TOKENS = 1 << 19
+SLICE_LINKS = 1 << 19
 
 # The byte-level split rule; no group of characters that it splits off spans a cut.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -51,13 +51,18 @@ def piece_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES)
 
 
-def byte_encoder(tokenizer: str) -> Encode:
+def byte_ranks(tokenizer: str) -> list[bytes]:
+    """The bytes of a byte-level tokenizer's ids; special tokens, whose strings are plain text here, have none."""
+    model = read_tokenizer(tokenizer)
+    added = {t["id"] for t in model["added_tokens"]}
+    return [b"" if i in added else piece for i, piece in enumerate(piece_bytes(model))]
+
+
+def byte_encoder(tokenizer: str, pieces: list[bytes]) -> Encode:
     """Encode texts, each with a space before it, by a byte-level tokenizer; special tokens' strings are plain text."""
     import tiktoken
 
-    model = read_tokenizer(tokenizer)
-    added = {t["id"] for t in model["added_tokens"]}
-    ranks = {piece: i for i, piece in enumerate(piece_bytes(model)) if i not in added and piece}
+    ranks = {piece: i for i, piece in enumerate(pieces) if piece}
     fast = tiktoken.Encoding("texts", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
     slow: list = []
 
@@ -140,6 +145,11 @@ def aligned_texts(texts: list[str], sides: list[tuple[Encode, pa.Array]]) -> lis
     return [_lists(ids_a, counts_a), _lists(ids_b, counts_b), _lists(np.diff(last_a, prepend=-1), groups), _lists(np.diff(last_b, prepend=-1), groups)]
 
 
+def _sides(tokenizer: str, bytes_a: list[bytes], pieces: str) -> list[tuple[Encode, pa.Array]]:
+    encode_b, bytes_b = piece_encoder(pieces)
+    return [(byte_encoder(tokenizer, bytes_a), pa.array(bytes_a, pa.large_binary())), (encode_b, pa.array(bytes_b, pa.large_binary()))]
+
+
 def align_documents(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     """Add the token ids of both tokenizers and how many tokens of each make up every group.
 
@@ -148,11 +158,10 @@ def align_documents(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     lists are empty for a null or empty text and for one that a tokenizer does not keep
     byte for byte.  Repeated rows are aligned each; columns with these names are replaced.
     """
-    bytes_a = piece_bytes(read_tokenizer(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(byte_ranks(tokenizer))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_b, bytes_b = piece_encoder(pieces)
-        sides = [(byte_encoder(tokenizer), pa.array(bytes_a, pa.large_binary())), (encode_b, pa.array(bytes_b, pa.large_binary()))]
+        sides = _sides(tokenizer, shared.value, pieces)
         for batch in batches:
             for start, end in runs_of([len(t) for t in utf8_rows(batch.column(1))], SLICE_BYTES):
                 part = batch.slice(start, end - start)
@@ -163,93 +172,111 @@ def align_documents(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     return rows.mapInArrow(align, schema).select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in ALIGNED], *ALIGNED)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
-    """Aligned rows in runs of bounded length, with the values and the list lengths of their four columns."""
-    for batch in batches:
-        sizes = batch.column(batch.schema.get_field_index("ids_a")).value_lengths().to_numpy()
-        for start, end in runs_of(sizes, SLICE_TOKENS):
-            part = batch.slice(start, end - start)
-            lists = [part.column(part.schema.get_field_index(c)) for c in ALIGNED]
-            yield part, [x.flatten().to_numpy() for x in lists], [x.value_lengths().to_numpy().astype(np.int64) for x in lists]
+def _listed_groups(columns: list[pa.ListArray], labels: pa.Array, first: int, second: int) -> list[str]:
+    """A digest of every text's groups written as ``a1,a2|b1;a3|b2``; empty for a text without tokens."""
+    ids_a, ids_b, sizes_a, sizes_b = (c.values.to_numpy() for c in columns)
+    at_a = np.arange(len(ids_a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)
+    at_b = np.arange(len(ids_b)) + np.repeat(np.cumsum(sizes_a), sizes_b)
+    order = np.empty(len(ids_a) + len(ids_b), np.int64)
+    order[at_a], order[at_b] = ids_a, ids_b + 2 * first
+    order[at_a[np.cumsum(sizes_a) - 1]] += first
+    order[at_b[np.cumsum(sizes_b) - 1]] += second
+    text = labels.take(pa.array(order))
+    starts, data = np.frombuffer(text.buffers()[1], np.int64)[: len(order) + 1], memoryview(text.buffers()[2] or b"")
+    ends = columns[0].offsets.to_numpy() + columns[1].offsets.to_numpy()
+    return [hashlib.sha256(data[starts[x] : starts[y] - 1]).hexdigest() if y > x else "" for x, y in zip(ends, ends[1:])]
 
 
-def _links(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the two tokens with which each group ends."""
-    ids_a, ids_b, sizes_a, sizes_b = values
-    return ids_a[np.cumsum(sizes_a) - 1].astype(np.int64), ids_b[np.cumsum(sizes_b) - 1].astype(np.int64)
+def aligned_links(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
+    """Per document: its tokens and groups, a digest of the groups, and its links.
+
+    ``links`` holds the two ids with which each group ends, as 32-bit integers.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(byte_ranks(tokenizer))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = _sides(tokenizer, shared.value, pieces)
+        first, second = (len(bytes_of) for _, bytes_of in sides)
+        labels = pa.array([f"{i}{end}" for size, ends in ((first, ",|"), (second, ",;")) for end in ends for i in range(size)], pa.large_string())
+        for batch in batches:
+            for start, end in runs_of([len(t) for t in utf8_rows(batch.column(1))], SLICE_BYTES):
+                part = batch.slice(start, end - start)
+                lists = aligned_texts(part.column(1).to_pylist(), sides)
+                ids_a, ids_b, sizes_a, sizes_b = (c.values.to_numpy() for c in lists)
+                links = np.stack((ids_a[np.cumsum(sizes_a) - 1], ids_b[np.cumsum(sizes_b) - 1]), 1)
+                groups = lists[2].offsets.to_numpy()
+                packed = pa.array([links[x:y].tobytes() for x, y in zip(groups, groups[1:])], pa.binary())
+                counts = [x.value_lengths().cast(pa.int64()) for x in lists[:3]]
+                yield pa.RecordBatch.from_arrays([part.column(0), *counts, pa.array(_listed_groups(lists, labels, first, second), pa.string()), packed], names)
 
+    names = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return rows.mapInArrow(align, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
 
-def translation_table(aligned: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
-    """``(id_a, id_b, n_links)``: how many links of all ``aligned`` documents hold each pair of ids."""
-    straight = same_bytes(piece_bytes(read_tokenizer(tokenizer)), piece_encoder(pieces)[1])
+
+def _unpacked(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of rows with the ids of their links and the row of each link."""
+    sizes = [len(x) // 8 for x in (v.as_buffer() for v in column)] if len(column) else []
+    for start, end in runs_of(sizes, SLICE_LINKS):
+        pairs = np.frombuffer(b"".join(v.as_buffer() for v in column[start:end]), np.int32).astype(np.int64)
+        yield start, end, pairs[::2], pairs[1::2], np.repeat(np.arange(end - start), sizes[start:end])
+
+
+def translation_table(linked: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
+    """``(id_a, id_b, n_links)``: how many links of all ``linked`` documents hold each pair of ids."""
+    straight = same_bytes(byte_ranks(tokenizer), piece_encoder(pieces)[1])
+
+    def rows(a: np.ndarray, b: np.ndarray, n: np.ndarray, direct: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n), pa.array(np.full(len(a), direct))], ["id_a", "id_b", "n", "direct"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.zeros(len(straight), np.int64)
-        for _, values, _ in _slices(batches):
-            a, b = _links(values)
-            same = straight[a] == b
-            vector += np.bincount(a[same], minlength=len(vector))
-            codes, n = np.unique(a[~same] << 32 | b[~same], return_counts=True)
-            yield rows(codes >> 32, codes & 0xFFFFFFFF, n, False)
+        for batch in batches:
+            for _, _, a, b, _ in _unpacked(batch.column(0)):
+                same = straight[a] == b
+                vector += np.bincount(a[same], minlength=len(vector))
+                codes, n = np.unique(a[~same] << 32 | b[~same], return_counts=True)
+                yield rows(codes >> 32, codes & 0xFFFFFFFF, n, False)
         ids = np.flatnonzero(vector)
         yield rows(ids, straight[ids], vector[ids], True)
 
-    def rows(a: np.ndarray, b: np.ndarray, n: np.ndarray, direct: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n), pa.array(np.full(len(a), direct))], ["id_a", "id_b", "n", "direct"])
-
-    counted = written(aligned.select(*ALIGNED).mapInArrow(count, "id_a long, id_b long, n long, direct boolean"), "links")
+    counted = written(linked.select("links").mapInArrow(count, "id_a long, id_b long, n long, direct boolean"), "links")
     total = F.sum("n").alias("n_links")
     vectors = counted.where("direct").groupBy("id_a").agg(F.max("id_b").alias("id_b"), total)
     return vectors.unionByName(counted.where("NOT direct").groupBy("id_a", "id_b").agg(total))
 
 
-def _listed_groups(values: list[np.ndarray], labels: pa.Array, first: int, second: int) -> tuple[np.ndarray, memoryview]:
-    """All groups written one after the other as ``a1,a2|b1;``, and where each token's text starts."""
-    ids_a, ids_b, sizes_a, sizes_b = values
-    at_a = np.arange(len(ids_a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)
-    at_b = np.arange(len(ids_b)) + np.repeat(np.cumsum(sizes_a), sizes_b)
-    order = np.empty(len(ids_a) + len(ids_b), np.int64)
-    order[at_a], order[at_b] = ids_a, ids_b + 2 * first
-    order[at_a[np.cumsum(sizes_a) - 1]] += first
-    order[at_b[np.cumsum(sizes_b) - 1]] += second
-    text = labels.take(pa.array(order))
-    return np.frombuffer(text.buffers()[1], np.int64)[: len(order) + 1], memoryview(text.buffers()[2] or b"")
-
+def alignment_report(linked: DataFrame, table: DataFrame) -> DataFrame:
+    """Per document of :func:`aligned_links`: its counts and digest, and how usual its links are by ``table``.
 
-def alignment_report(aligned: DataFrame, table: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
-    """Per document: its tokens, groups and links, how usual the links are by ``table``, and a digest of the groups."""
-    first, second = len(piece_bytes(read_tokenizer(tokenizer))), len(piece_encoder(pieces)[1])
+    ``n_best`` counts the links whose pair is the most frequent one of its piece id.
+    """
     # The pairs that can occur are bounded by the vocabularies, not by the corpus.
     pairs = table.toArrow()
-    codes = pairs["id_a"].to_numpy() << 32 | pairs["id_b"].to_numpy()
-    order, highest = np.argsort(codes), np.zeros(second, np.int64)
-    np.maximum.at(highest, pairs["id_b"].to_numpy(), pairs["n_links"].to_numpy())
-    shared = aligned.sparkSession.sparkContext.broadcast((codes[order], pairs["n_links"].to_numpy()[order], highest))
+    a, b, n = (pairs[c].to_numpy() for c in ("id_a", "id_b", "n_links"))
+    order, highest = np.argsort(a << 32 | b), np.zeros(b.max(initial=0) + 1, np.int64)
+    np.maximum.at(highest, b, n)
+    shared = linked.sparkSession.sparkContext.broadcast(((a << 32 | b)[order], n[order], highest))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, most = shared.value
-        labels = pa.array([f"{i}{end}" for size, ends in ((first, ",|"), (second, ",;")) for end in ends for i in range(size)], pa.large_string())
-        for part, values, sizes in _slices(batches):
-            a, b = _links(values)
-            n = counts[np.searchsorted(known, a << 32 | b)]
-            owner = np.repeat(np.arange(len(part)), sizes[2])
-            best, total = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
-            np.add.at(best, owner, n == most[b])
-            np.add.at(total, owner, n)
-            starts, text = _listed_groups(values, labels, first, second)
-            ends = np.concatenate(([0], np.cumsum(sizes[0] + sizes[1])))
-            digests = [hashlib.sha256(text[starts[x] : starts[y] - 1]).hexdigest() if y > x else "" for x, y in zip(ends, ends[1:])]
-            columns = [pa.array(x, pa.int64()) for x in (sizes[0], sizes[1], sizes[2], sizes[2], best, total)]
-            yield pa.RecordBatch.from_arrays([part.column(0), *columns, pa.array(digests, pa.string())], names)
-
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    schema = ", ".join(f"{c} {'string' if c == 'groups_sha256' else 'long'}" for c in names)
-    return aligned.select(F.col("doc_id").cast("long"), *ALIGNED).mapInArrow(report, schema)
+        for batch in batches:
+            for start, end, a, b, owner in _unpacked(batch.column(1)):
+                n = counts[np.searchsorted(known, a << 32 | b)]
+                best, total = np.zeros(end - start, np.int64), np.zeros(end - start, np.int64)
+                np.add.at(best, owner, n == most[b])
+                np.add.at(total, owner, n)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(best), pa.array(total)], ["doc", "n_best", "count_sum"])
+
+    kept = F.struct("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "groups_sha256").alias("doc")
+    rows = linked.select(kept, "links")
+    schema = T.StructType([rows.schema["doc"], T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
+    counted = rows.mapInArrow(report, schema)
+    return counted.select("doc.doc_id", "doc.n_a", "doc.n_b", "doc.n_groups", "doc.n_links", "n_best", "count_sum", "doc.groups_sha256")
 
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the two public tokenizers' tokens line up in a folder's ``documents``."""
     tokenizer, pieces = tokenizer_file(), piece_file()
-    docs = load(spark, folder, "documents").select("doc_id", "text")
-    aligned = written(align_documents(docs, tokenizer, pieces).drop("text"), "aligned")
-    return alignment_report(aligned, translation_table(aligned, tokenizer, pieces), tokenizer, pieces)
+    linked = written(aligned_links(load(spark, folder, "documents"), tokenizer, pieces), "aligned")
+    return alignment_report(linked, translation_table(linked, tokenizer, pieces))

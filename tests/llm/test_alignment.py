@@ -59,9 +59,9 @@ def expected():
 
 
 def reported(docs):
-    aligned = alignment.align_documents(docs, tokenizer_file(), alignment.piece_file())
-    table = alignment.translation_table(aligned, tokenizer_file(), alignment.piece_file())
-    return alignment.alignment_report(aligned, table, tokenizer_file(), alignment.piece_file()), table
+    linked = alignment.aligned_links(docs, tokenizer_file(), alignment.piece_file())
+    table = alignment.translation_table(linked, tokenizer_file(), alignment.piece_file())
+    return alignment.alignment_report(linked, table), table
 
 
 def test_odd_texts_match_a_walk_over_the_tokens(rows, expected):
@@ -91,3 +91,13 @@ def test_repeated_rows_and_empty_tables(rows):
     one = reported(rows([(1, "again and again"), (1, "again and again")]))[0].collect()
     assert len(one) == 2 and one[0] == one[1] and one[0]["count_sum"] == 4 + 2 + 4
     assert reported(rows([]))[0].count() == 0
+
+
+def test_groups_spell_the_same_bytes(rows):
+    docs = rows([(1, "tokenisation isn't hard"), (2, None)], {"ids_a": "'clash'", "doc": "7"})
+    got = {r["doc_id"]: r for r in alignment.align_documents(docs, tokenizer_file(), alignment.piece_file()).collect()}
+    first, second = alignment.byte_ranks(tokenizer_file()), alignment.piece_encoder(alignment.piece_file())[1]
+    a, b, row = iter(got[1]["ids_a"]), iter(got[1]["ids_b"]), got[1]
+    groups = [(b"".join(first[next(a)] for _ in range(x)), b"".join(second[next(b)] for _ in range(y))) for x, y in zip(row["sizes_a"], row["sizes_b"])]
+    assert all(x == y for x, y in groups) and b"".join(x for x, _ in groups) == b" tokenisation isn't hard" and row["doc"] == 7
+    assert got[2]["ids_a"] == got[2]["sizes_b"] == []
