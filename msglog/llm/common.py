@@ -87,17 +87,18 @@ def word_hashes(text: np.ndarray) -> np.ndarray:
         while end < len(text) and BYTE_CODES[text[end]]:
             step = np.flatnonzero(BYTE_CODES[text[end : end + BLOCK_BYTES]] == 0)
             end = end + int(step[0]) if len(step) else min(end + BLOCK_BYTES, len(text))
-        out.append(_block_hashes(text[at:end]))
+        out.append(hashed_words(text[at:end])[0])
         at = end
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
-def _block_hashes(block: np.ndarray) -> np.ndarray:
-    codes = BYTE_CODES[block]
+def hashed_words(block: np.ndarray, byte_codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash per word of a block of bytes, and where each starts and ends; bytes with code 0 are between words."""
+    codes = byte_codes[block]
     inside = codes != 0
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts, starts
     ends = np.flatnonzero(inside & ~np.concatenate((inside[1:], [False]))) + 1
     # Each byte is hashed with its place in the word; a word's hash is a difference of the running sum.
     index = np.arange(len(block), dtype=np.int64)
@@ -106,7 +107,7 @@ def _block_hashes(block: np.ndarray) -> np.ndarray:
     place = (index - np.maximum.accumulate(first)).astype(np.uint64)
     total = np.zeros(len(block) + 1, np.uint64)
     np.cumsum(mix64(codes + place * _U64(_ODD)) * inside, out=total[1:])
-    return mix64((total[ends] - total[starts]) ^ (ends - starts).astype(np.uint64))
+    return mix64((total[ends] - total[starts]) ^ (ends - starts).astype(np.uint64)), starts, ends
 
 
 def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:
