@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from msglog.llm.common import BLOCK_BYTES, BYTE_CODES, hashed_words, mix64, runs_of, utf8_rows, whole_text, written
+from msglog.llm.common import BLOCK_BYTES, BYTE_CODES, mix64, part_hashes, parts_at, runs_of, utf8_rows, whole_text, word_sums, written
 from msglog.tables import load
 
 LEAST = 100
@@ -47,20 +47,10 @@ _CODES = np.where(_ENDS | np.isin(np.arange(256), list(b" \t")), np.uint64(0), B
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _parts(text: np.ndarray) -> Iterator[np.ndarray]:
-    """A text of any length cut at signs that end a phrase, so that few parts exceed ``BLOCK_BYTES``."""
-    while len(text) > BLOCK_BYTES:
-        ends = np.flatnonzero(_ENDS[text[:BLOCK_BYTES]])
-        at = int(ends[-1]) if len(ends) else BLOCK_BYTES + int(np.argmax(np.append(_ENDS[text[BLOCK_BYTES:]], True)))
-        yield text[:at]
-        text = text[at + 1 :]
-    yield text
-
-
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
     """Texts joined to blocks of bytes: the languages of a batch, each block, and (start, language) of its texts."""
     coded = batch.column(0).dictionary_encode()
-    parts = [(lang, part) for lang, text in zip(coded.indices.to_pylist(), utf8_rows(batch.column(1))) for part in _parts(text)]
+    parts = [(lang, part) for lang, text in zip(coded.indices.to_pylist(), utf8_rows(batch.column(1))) for part in parts_at(text, _ENDS)]
     for start, end in runs_of([len(part) + 1 for _, part in parts], BLOCK_BYTES):
         run = parts[start:end]
         starts = np.cumsum([0, *[len(part) + 1 for _, part in run[:-1]]])
@@ -71,7 +61,8 @@ class Words:
     """The words of a block: hash, language, first and last byte, and whether the next one continues the phrase."""
 
     def __init__(self, langs: list[str], block: np.ndarray, texts: np.ndarray):
-        hashes, self.starts, self.ends = hashed_words(block, _CODES)
+        total, self.starts, self.ends = word_sums(block, _CODES)
+        hashes = part_hashes(total, self.starts, self.ends)
         self.langs = texts[1][np.searchsorted(texts[0], self.starts, "right") - 1]
         seeds = np.array([int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8], "little") for lang in langs], np.uint64)
         self.hashes = mix64(hashes ^ seeds[self.langs]) if len(hashes) else hashes

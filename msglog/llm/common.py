@@ -87,18 +87,18 @@ def word_hashes(text: np.ndarray) -> np.ndarray:
         while end < len(text) and BYTE_CODES[text[end]]:
             step = np.flatnonzero(BYTE_CODES[text[end : end + BLOCK_BYTES]] == 0)
             end = end + int(step[0]) if len(step) else min(end + BLOCK_BYTES, len(text))
-        out.append(hashed_words(text[at:end])[0])
+        out.append(part_hashes(*word_sums(text[at:end])))
         at = end
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
-def hashed_words(block: np.ndarray, byte_codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A 64-bit hash per word of a block of bytes, and where each starts and ends; bytes with code 0 are between words."""
+def word_sums(block: np.ndarray, byte_codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The running sum of a block's byte hashes, and where each word starts and ends; bytes with code 0 are between words."""
     codes = byte_codes[block]
     inside = codes != 0
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     if not len(starts):
-        return np.empty(0, np.uint64), starts, starts
+        return np.zeros(1, np.uint64), starts, starts
     ends = np.flatnonzero(inside & ~np.concatenate((inside[1:], [False]))) + 1
     # Each byte is hashed with its place in the word; a word's hash is a difference of the running sum.
     index = np.arange(len(block), dtype=np.int64)
@@ -107,7 +107,22 @@ def hashed_words(block: np.ndarray, byte_codes: np.ndarray = BYTE_CODES) -> tupl
     place = (index - np.maximum.accumulate(first)).astype(np.uint64)
     total = np.zeros(len(block) + 1, np.uint64)
     np.cumsum(mix64(codes + place * _U64(_ODD)) * inside, out=total[1:])
-    return mix64((total[ends] - total[starts]) ^ (ends - starts).astype(np.uint64)), starts, ends
+    return total, starts, ends
+
+
+def part_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each part, where every part starts with a word and lies in it."""
+    return mix64((total[ends] - total[starts]) ^ (ends - starts).astype(np.uint64)) if len(starts) else np.empty(0, np.uint64)
+
+
+def parts_at(text: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """A text of any length cut at bytes that ``ends`` marks, so that few parts exceed ``BLOCK_BYTES``; the cuts are left out."""
+    while len(text) > BLOCK_BYTES:
+        found = np.flatnonzero(ends[text[:BLOCK_BYTES]])
+        at = int(found[-1]) if len(found) else BLOCK_BYTES + int(np.argmax(np.append(ends[text[BLOCK_BYTES:]], True)))
+        yield text[:at]
+        text = text[at + 1 :]
+    yield text
 
 
 def utf8_rows(column: pa.Array) -> Iterator[np.ndarray]:

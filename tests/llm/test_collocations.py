@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from msglog.llm import collocations as C
+from msglog.llm import common
 
 ODD = [None, "", " \t ", "...", "a", "A b\tC  d", "é ß É, a b", "a b a b a b a b a b", "x" * 300 + " a b", "a\x00b a\x00b", "a b\x0bc d"]
 
@@ -52,6 +53,7 @@ def test_matches_a_count_of_every_phrase(rows, monkeypatch, mass):
 
 def test_long_texts_are_cut_between_phrases(rows, monkeypatch):
     monkeypatch.setattr(C, "BLOCK_BYTES", 64)
+    monkeypatch.setattr(common, "BLOCK_BYTES", 64)
     texts = [("en", "one two three, four five. " * 40 + "six " * 100 + "end; one two")]
     assert {tuple(r) for r in C.collocations(with_lang(rows, texts), least=3).collect()} == brute_force(texts, 3, 5, 2000)
 
