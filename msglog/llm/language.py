@@ -200,7 +200,8 @@ def identify_languages(docs: DataFrame, languages: list[str], weights: Weights)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, start = list(utf8_rows(batch.column(1))), 0
+            # Texts without letters are not looked at.
+            texts, start = [t if spoken else t[:0] for t, spoken in zip(utf8_rows(batch.column(1)), batch.column(2).to_pylist())], 0
             ends = np.cumsum([len(t) for t in texts])
             while start < len(texts):
                 end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + STRETCHES * STEPS * 4)))
@@ -208,15 +209,15 @@ def identify_languages(docs: DataFrame, languages: list[str], weights: Weights)
                 best = means.argmax(1)
                 known = [len(t) > 0 for t in texts[start:end]]
                 names = pa.array([languages[i] if k else UNKNOWN for i, k in zip(best, known)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), names, pa.array(np.minimum(means.max(1), 1) * known)], ["doc", "lang_pred", "score"])
+                kept = [c.slice(start, end - start) for c in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays([*kept, names, pa.array(np.minimum(means.max(1), 1) * known)], ["doc", "text", "lang_pred", "score"])
                 start = end
 
-    text = whole_text()
-    rows = docs.select(whole_row(docs), F.when(text.rlike(r"\p{L}"), text).otherwise("").alias("text"))
-    keep = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    rows = docs.select(whole_row(docs.drop("text")), "text", whole_text().rlike(r"\p{L}").alias("spoken"))
+    keep = [F.col("text" if c == "text" else f"doc.`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     if not languages:
         return rows.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = T.StructType([rows.schema["doc"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([rows.schema["doc"], rows.schema["text"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(predict, schema).select(*keep, "lang_pred", "score")
 
 
