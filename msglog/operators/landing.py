@@ -7,19 +7,37 @@ by their min/max statistics.  Rows are cut into tasks by offset range
 holding a third of the log is still spread over many tasks and files.  The
 same range exchange also clusters the copies of an offset together, so the
 copy removal after it needs no second shuffle.
+
+Every write adds its files to the archive's offset index, from which readers
+find the files of a range, and writers a queue's largest offset.  A write
+leaves a note before it starts and takes it back once its files are indexed;
+the next write indexes the files of one that was cut off.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msglog.operators.dedupe import distinct_messages
+from msglog.operators.ordering import rank_in_order
 from msglog.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from msglog.sources.offsets import INDEX_FOLDER, INDEX_SCHEMA, PART
 
 KEY = ["stream", "offset"]
 
+COMPACTED_SCHEMA = (
+    "stream string, file_no bigint, first_offset bigint, last_offset bigint, n_messages bigint, first_received timestamp, last_received timestamp"
+)
+
+# Below the index: a note for every write that has begun.
+STARTED = "_started"
+# Below an archive: messages that came after later ones of their queue.
+LATE = "_late"
+
 
 def one_copy_in_offset_order(envelope: DataFrame, partitions: Optional[int] = None) -> DataFrame:
     """One row per (stream, offset), range-partitioned and sorted by (stream, offset)."""
@@ -29,8 +47,51 @@ def one_copy_in_offset_order(envelope: DataFrame, partitions: Optional[int] = No
 
 
 def write_archive(rows: DataFrame, path: str, mode: str) -> None:
-    """Write envelope rows partitioned by stream, each file sorted by offset."""
-    one_copy_in_offset_order(rows).write.mode(mode).partitionBy("stream").parquet(path)
+    """Write envelope rows partitioned by stream, each file sorted by offset, and index their offsets."""
+    spark, part = rows.sparkSession, uuid.uuid4().hex
+    note = f"{path}/{INDEX_FOLDER}/{STARTED}/{part}"
+    add = mode == "append" and archive_exists(spark, path)
+    if add:
+        index_cut_off_writes(spark, path)
+        _create(spark, note)
+    ordered = one_copy_in_offset_order(rows).withColumn(PART, F.lit(part)).sortWithinPartitions("stream", PART, "offset")
+    ordered.write.mode(mode).partitionBy("stream", PART).parquet(path)
+    index_files(spark, path, part)
+    if add:
+        _delete(spark, note)
+
+
+def index_files(spark: SparkSession, path: str, part: str = "*") -> None:
+    """Add the files of one write, by default of all, to the archive's offset index."""
+    written = f"{path}/stream=*/{PART}={part}"
+    fs, jvm_path = _hadoop_path(spark, written)
+    if not fs.globStatus(jvm_path):
+        return
+    rows = spark.read.schema(ENVELOPE_SCHEMA).option("basePath", path).parquet(written)
+    received = F.timestamp_millis("timestamp_ms")
+    files = rows.groupBy("stream", PART, F.col("_metadata.file_name").alias("file")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("n_messages"),
+        F.min(received).alias("first_received"), F.max(received).alias("last_received"))
+    files = files.withColumn(PART, F.col(PART).cast("string"))
+    files.coalesce(1).sortWithinPartitions("stream", "first_offset").write.mode("append").partitionBy("stream").parquet(f"{path}/{INDEX_FOLDER}")
+
+
+def index_cut_off_writes(spark: SparkSession, path: str) -> None:
+    """Index the files that a write left behind without an entry because it was cut off."""
+    if not archive_exists(spark, f"{path}/{INDEX_FOLDER}"):
+        index_files(spark, path)
+        return
+    fs, notes = _hadoop_path(spark, f"{path}/{INDEX_FOLDER}/{STARTED}/*")
+    names = {found.getPath().getName() for found in fs.globStatus(notes)}
+    for part in names:
+        if "." not in part and f"{part}.indexed" not in names:
+            index_files(spark, path, part)
+            _create(spark, f"{path}/{INDEX_FOLDER}/{STARTED}/{part}.indexed")
+
+
+def offset_index(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's offset index: one row per file."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/{INDEX_FOLDER}").dropDuplicates(["stream", PART, "file"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -43,6 +104,17 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
+def _create(spark: SparkSession, path: str) -> None:
+    fs, jvm_path = _hadoop_path(spark, path)
+    fs.create(jvm_path).close()
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a file that this run has made."""
+    fs, jvm_path = _hadoop_path(spark, path)
+    fs.delete(jvm_path, False)
+
+
 def archive_exists(spark: SparkSession, path: str) -> bool:
     fs, jvm_path = _hadoop_path(spark, path)
     return fs.exists(jvm_path)
@@ -53,27 +125,57 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile()
 
 
-def high_water_marks(archive: DataFrame) -> DataFrame:
-    """The largest archived offset of every queue (one row per queue)."""
-    return archive.groupBy("stream").agg(F.max("offset").alias("archived_to"))
+def high_water_marks(spark: SparkSession, path: str) -> DataFrame:
+    """The largest archived offset of every queue (one row per queue), from the index alone."""
+    return offset_index(spark, path).groupBy("stream").agg(F.max("last_offset").alias("archived_to"))
 
 
 def append_to_log(spark: SparkSession, incoming: DataFrame, path: str) -> None:
-    """Append the ``incoming`` envelopes that the archive at ``path`` lacks.
+    """Append the ``incoming`` envelopes above each queue's largest archived offset.
 
-    Offsets above a queue's largest archived offset are new without a look at the
-    archive's rows.  Lower ones are appended if the archive lacks them, so a file
-    that arrives late loses nothing, while a rerun after a crash or a delivery seen
-    twice writes nothing twice.
+    A rerun after a crash or a delivery seen twice therefore writes nothing twice.  Streams
+    read a queue upwards and would never come back for a lower offset: such late messages
+    are kept beside the log until :func:`merge_late_messages` adds them.
     """
     if not archive_exists(spark, path):
         write_archive(incoming, path, "overwrite")
         return
-    archive = read_archive(spark, path)
-    marked = incoming.join(high_water_marks(archive), "stream", "left").withColumn(
-        "new", F.col("archived_to").isNull() | (F.col("offset") > F.col("archived_to")))
-    above, below = (marked.where(c).select(*ENVELOPE_COLUMNS) for c in ("new", "NOT new"))
-    write_archive(above.unionByName(missing_from_archive(archive, below)), path, "append")
+    index_cut_off_writes(spark, path)
+    if not archive_exists(spark, f"{path}/{INDEX_FOLDER}"):
+        write_archive(incoming, path, "append")
+        return
+    new = F.col("archived_to").isNull() | (F.col("offset") > F.col("archived_to"))
+    marked = incoming.join(high_water_marks(spark, path), "stream", "left")
+    below = marked.where(~new).select(*ENVELOPE_COLUMNS)
+    if not below.isEmpty():
+        late = missing_from_archive(read_archive(spark, path), below)
+        one_copy_in_offset_order(late).write.mode("append").partitionBy("stream").parquet(f"{path}/{LATE}")
+    write_archive(marked.where(new), path, "append")
+
+
+def merge_late_messages(spark: SparkSession, path: str) -> None:
+    """Add the late messages kept beside the log at ``path``; doing so again adds nothing."""
+    if archive_exists(spark, f"{path}/{LATE}"):
+        merge_into_archive(spark, read_archive(spark, f"{path}/{LATE}"), path)
+
+
+def compact_archive(envelope: DataFrame, path: str, per_file: int = 10_000) -> DataFrame:
+    """Write a log anew with ``per_file`` messages in each file, and return its offset index.
+
+    Places are found from the offsets alone; then the messages are dealt to their files.
+    ``file_no`` counts a queue's files by offset.
+    """
+    spark = envelope.sparkSession
+    ranked = rank_in_order(distinct_messages(envelope, KEY), out="rank")
+    places = ranked.select(*KEY, F.lpad(F.floor((F.col("rank") - 1) / F.lit(per_file)).cast("string"), 12, "0").alias(PART))
+    rows = distinct_messages(envelope.select(*ENVELOPE_COLUMNS)).join(places, KEY)
+    files = rows.repartition("stream", PART).sortWithinPartitions("stream", PART, "offset")
+    files.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy("stream", PART).parquet(path)
+    index_files(spark, path)
+    if not archive_exists(spark, f"{path}/{INDEX_FOLDER}"):
+        return spark.createDataFrame([], COMPACTED_SCHEMA)
+    return offset_index(spark, path).select(
+        "stream", F.col(PART).cast("long").alias("file_no"), "first_offset", "last_offset", "n_messages", "first_received", "last_received")
 
 
 def offset_bounds(rows: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ DEFAULTS = {
 # bodies that are not a data section.
 PATH = "path"
 STARTING_OFFSET = "startingoffset"
+# The last offset of a batch read, inclusive.
+ENDING_OFFSET = "endingoffset"
 NUM_PARTITIONS = "numpartitions"
 ON_TIMEOUT = "ontimeout"
 ON_BAD_BODY = "onbadbody"
@@ -88,6 +90,7 @@ class ReaderOptions:
     fetch_size: int
     read_timeout_s: int
     starting_offset: Optional[int]
+    ending_offset: Optional[int]
     on_timeout: str
     on_bad_body: str
     path: Optional[str]
@@ -133,6 +136,7 @@ def resolve(options: Mapping[str, str], require_queue: bool = True) -> tuple[Rea
         fetch_size=fetch,
         read_timeout_s=timeout,
         starting_offset=start,
+        ending_offset=_as_int(opts, ENDING_OFFSET, ENDING_OFFSET),
         on_timeout=on_timeout,
         on_bad_body=on_bad_body,
         path=opts.get(PATH),

@@ -94,9 +94,44 @@ def test_retention_keeps_what_a_consumer_has_not_read(spark):
     assert first == [6, 3, 12]
 
 
-def test_late_offsets_below_the_last_one_are_landed(spark, sf0001, tmp_path):
+def test_late_offsets_wait_beside_the_log_for_a_merge(spark, sf0001, tmp_path):
     archive = str(tmp_path / "log")
     env = spark.read.parquet(f"{sf0001}/envelopes.parquet").where("stream = 'orders'")
     for part in ("offset >= 100", "offset < 200", "offset < 200"):
         L.append_to_log(spark, env.where(part), archive)
-    assert L.read_archive(spark, archive).count() == env.select("offset").distinct().count()
+    assert L.read_archive(spark, archive).agg(F.min("offset")).first()[0] >= 100
+    for _ in range(2):
+        L.merge_late_messages(spark, archive)
+        assert L.read_archive(spark, archive).count() == env.select("offset").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_compaction_matches_reference_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(J.archive_compaction(spark, path), path, J.ARCHIVE_COMPACTION_SQL)
+
+
+def test_compacted_log_reads_like_the_old_one(spark, sf0001, tmp_path):
+    first, second = str(tmp_path / "1"), str(tmp_path / "2")
+    index = sorted(spark_rows(J.archive_compaction(spark, sf0001, 150, first)))
+    assert sorted(spark_rows(L.compact_archive(L.read_archive(spark, first), second, 150))) == index
+    env = spark.read.parquet(f"{sf0001}/envelopes.parquet")
+    assert sorted(spark_rows(L.read_archive(spark, second))) == sorted(spark_rows(env.select(*L.ENVELOPE_COLUMNS).distinct()))
+    ends = {}
+    for stream, file_no, lo, hi, n, *_ in index:
+        assert ends.get(stream, (-1, -1)) == (file_no - 1, max(-1, ends.get(stream, (-1, -1))[1])) and lo > ends.get(stream, (-1, -1))[1] and n <= 150
+        ends[stream] = file_no, hi
+
+
+def test_a_write_that_was_cut_off_is_indexed_by_the_next(spark, sf0001, tmp_path, monkeypatch):
+    archive = str(tmp_path / "log")
+    env = spark.read.parquet(f"{sf0001}/envelopes.parquet")
+    L.append_to_log(spark, env.where("offset < 100"), archive)
+    with monkeypatch.context() as cut:
+        cut.setattr(L, "index_files", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            L.append_to_log(spark, env.where("offset < 200"), archive)
+    for _ in range(2):
+        L.append_to_log(spark, env.where("offset < 300"), archive)
+    index = L.offset_index(spark, archive)
+    assert index.agg(F.sum("n_messages")).first()[0] == L.read_archive(spark, archive).count() == env.where("offset < 300").select(*L.KEY).distinct().count()
