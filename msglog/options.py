@@ -45,11 +45,14 @@ NUM_PARTITIONS = "numpartitions"
 ON_TIMEOUT = "ontimeout"
 ON_BAD_BODY = "onbadbody"
 STREAMS = "streams"
+# What a rerun does when messages of its planned batch have gone.
+ON_CHANGED_RANGE = "onchangedrange"
 # The last offset already read of each queue, as a JSON object.
 RESUME_AFTER = "resumeafter"
 
 ON_TIMEOUT_MODES = ("fail", "partial")
 ON_BAD_BODY_MODES = ("fail", "null")
+ON_CHANGED_MODES = ("fail", "continue")
 
 
 class OptionError(ValueError):
@@ -93,6 +96,7 @@ class ReaderOptions:
     ending_offset: Optional[int]
     on_timeout: str
     on_bad_body: str
+    on_changed_range: str
     path: Optional[str]
     num_partitions: Optional[int]
     position_path: Optional[str]
@@ -126,6 +130,9 @@ def resolve(options: Mapping[str, str], require_queue: bool = True) -> tuple[Rea
     on_bad_body = str(opts.get(ON_BAD_BODY, "fail")).strip().lower()
     if on_bad_body not in ON_BAD_BODY_MODES:
         raise OptionError(f"invalid {ON_BAD_BODY}: expected fail or null")
+    on_changed = str(opts.get(ON_CHANGED_RANGE, "fail")).strip().lower()
+    if on_changed not in ON_CHANGED_MODES:
+        raise OptionError(f"invalid {ON_CHANGED_RANGE}: expected fail or continue")
     settings = ReaderOptions(
         queue=queue,
         host=opts.get(HOST, DEFAULTS[HOST]),
@@ -139,6 +146,7 @@ def resolve(options: Mapping[str, str], require_queue: bool = True) -> tuple[Rea
         ending_offset=_as_int(opts, ENDING_OFFSET, ENDING_OFFSET),
         on_timeout=on_timeout,
         on_bad_body=on_bad_body,
+        on_changed_range=on_changed,
         path=opts.get(PATH),
         num_partitions=parts,
         position_path=opts.get(OFFSET_CHECKPOINT_PATH),
