@@ -20,11 +20,14 @@ NUMBER_TYPES = "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object (white space around allowed, keys may repeat).
 
-    Read as the only element of an array, so that anything after the object is an error.
+    Read both as the only element of an array and as the only value of an object: whatever
+    follows the object is an error in at least one of them.
     """
-    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,map<string,string>>", STRICT_JSON)
     ends = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.coalesce(ends & (F.size(read) == 1) & F.try_element_at(read, F.lit(1)).isNotNull(), F.lit(False))
+    whole = ends & (F.size(listed) == 1) & F.try_element_at(listed, F.lit(1)).isNotNull() & (F.size(held) == 1) & F.map_values(held)[0].isNotNull()
+    return F.coalesce(whole, F.lit(False))
 
 
 def read_object(text: Column, fields: str) -> Column:

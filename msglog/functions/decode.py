@@ -9,7 +9,7 @@ parts a query does not use.
 * headers: the application properties as ``map<string,string>``; strings as
   they are, numbers and booleans in the JVM's text form (``3``, ``1.0E7``,
   ``true``), JSON null as a NULL value; NULL when the properties are NULL or
-  not a JSON object;
+  not a JSON object; of a key that is written twice, the last value counts;
 * body: the data-section bytes as UTF-8 with ill-formed sequences replaced by
   U+FFFD; a body that is not a data section fails the query, or becomes NULL
   under ``on_bad_body="null"``;
@@ -68,7 +68,10 @@ def annotation_form(annotations="annotations") -> Column:
 
 def headers_map(properties="properties") -> Column:
     """Application properties as a string map (see module docstring)."""
-    return F.from_json(_col(properties), HEADERS_TYPE)
+    read = F.from_json(_col(properties), HEADERS_TYPE)
+    keys = F.array_distinct(F.map_keys(read))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(read), lambda e: e["key"] == k), -1)["value"])
+    return F.when(F.size(keys) < F.size(read), F.map_from_arrays(keys, last)).otherwise(read)
 
 
 def header(name: str, properties="properties") -> Column:
