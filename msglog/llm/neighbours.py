@@ -18,7 +18,9 @@ from msglog.llm.common import mix64
 from msglog.tables import load
 
 NEAREST = 5
-RELAX = 3.0
+RELAX = 2.0
+# Each search finds so many more than asked; cosines that rounding can't tell apart are then ranked exactly.
+MARGIN = 5
 
 # A task builds the tree of at most about so many vectors and searches it for so many queries.
 SHARD_ROWS = 1 << 15
@@ -135,14 +137,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, relax: float
 
     Vectors that are null, zero or hold a null or non-finite component take no part,
     and vectors are compared with those of their own length only.  Equal cosines are
-    ranked by the smaller ``vec_id``; rows that repeat an id count once.  With fewer
-    than ``k`` other vectors, all are returned.
+    ranked by the smaller ``vec_id``; rows that repeat an id count once, with the
+    smallest of their vectors.  With fewer than ``k`` other vectors, all are returned.
     """
     vector = F.col(column).cast("array<double>")
     rows = (
         vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
         .where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     )
+    rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
     counts = rows.agg(F.count("*"), F.count_if("asks")).first()
     # At least one shard per core, so that small tables are spread as well.
     shards = max(-(-counts[0] // SHARD_ROWS), vectors.sparkSession.sparkContext.defaultParallelism)
@@ -155,15 +158,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, relax: float
     asking = rows.where("asks").withColumns({"block": dealt(2, blocks), "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))})
     found = (
         stored.unionByName(asking).groupBy(F.size("vector"), "shard", "block")
-        .applyInArrow(lambda table: _search_shard(table, k, relax), "query_id long, vec_id long, near double").distinct()
+        .applyInArrow(lambda table: _search_shard(table, k + MARGIN, relax), "query_id long, vec_id long, near double")
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    one = rows.groupBy("vec_id").agg(F.first("vector").alias("vector"))
-    return (
-        ranked.join(one.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")), "query_id").join(one, "vec_id")
-        .select("query_id", "rank", "vec_id", cosine(F.col("asked"), F.col("vector")).alias("score"))
+    near = Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")
+    likely = found.withColumn("place", F.row_number().over(near)).where(F.col("place") <= k + MARGIN)
+    one = rows.select("vec_id", "vector")
+    scored = (
+        likely.join(one.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")), "query_id").join(one, "vec_id")
+        .select("query_id", "vec_id", cosine(F.col("asked"), F.col("vector")).alias("score"))
     )
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -31,10 +32,13 @@ _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style|data-main)\b\s*(?:=\s*("
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose text is never shown as text of the page.
-_SILENT = frozenset("head script style template textarea noscript iframe object svg math select title canvas audio video".split())
+_SILENT = frozenset("head script style template textarea noscript iframe object svg select title canvas audio video".split())
+# Of these, an element that is not closed takes in the rest of the page.
+_RAW = frozenset("script style textarea noscript iframe title".split())
 # Elements that flow within a line of text and so don't end a block.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
+    " math mrow mi mn mo ms mtext msup msub msubsup mfrac msqrt mroot mover munder mstyle semantics".split())
 _EMPTY = frozenset("area base col embed hr link meta param source track".split())
 # A start tag closes open elements of these kinds.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,6 +47,10 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 # How strongly training holds weights at zero.
 PRIOR = 0.05
 
+# Stands for names seen on fewer elements than this in training, and for none.
+OTHER = "name ?"
+FEWEST = 5
+
 
 @dataclass
 class Tree:
@@ -72,6 +80,8 @@ def _element(tag: str, attributes: str) -> tuple[tuple[str, ...], int | None]:
             features.append("hidden")
         elif name != "style":
             features += [f"name {w.lower().removesuffix('s')}" for w in _NAME.findall(value)]
+    if len(features) == 1:
+        features.append(OTHER)
     return tuple(dict.fromkeys(features)), label
 
 
@@ -116,7 +126,7 @@ def parse(page: str) -> Tree:
         if tag in _SILENT and not closing:
             if tag != "head" and not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+                at = end.end() if end else len(page) if tag in _RAW else at
                 continue
         end_block()
         in_link = False
@@ -144,6 +154,11 @@ class Model:
     weights: dict[str, float]
     pairs: np.ndarray
 
+    def score(self, features: tuple[str, ...]) -> float:
+        """How far a node's features speak for content."""
+        other = self.weights.get(OTHER, 0.0)
+        return sum(self.weights.get(x, other if x.startswith("name ") else 0.0) for x in features)
+
 
 class Forest:
     """The nodes of many pages, and message passing over all of them level by level."""
@@ -181,7 +196,8 @@ class Forest:
 def train(trees: list[Tree], rounds: int = 160) -> Model:
     """Maximum likelihood: move expected features and pairs of states towards those of the labels."""
     forest, label = Forest(trees), np.concatenate([t.label for t in trees])
-    features = [f for t in trees for f in t.features]
+    often = Counter(x for t in trees for f in t.features for x in f)
+    features = [[x if often[x] >= FEWEST or not x.startswith("name ") else OTHER for x in f] for t in trees for f in t.features]
     names = sorted({x for f in features for x in f})
     index = {x: i for i, x in enumerate(names)}
     ids = np.array([index[x] for f in features for x in f])
@@ -206,7 +222,7 @@ def train(trees: list[Tree], rounds: int = 160) -> Model:
 def main_texts(pages: list[str], model: Model) -> list[str]:
     """The content blocks of every page, one per line in page order."""
     trees = [parse(p) for p in pages]
-    unary = np.array([sum(model.weights.get(x, 0.0) for x in f) for t in trees for f in t.features])
+    unary = np.array([model.score(f) for t in trees for f in t.features])
     likely, _ = Forest(trees).marginals(unary, model.pairs)
     texts, start = [], 0
     for tree in trees:
@@ -227,7 +243,14 @@ _REST = ("nav", "nav main-nav", "ul menu", "div navbar", "div navigation", "div
          "div replies", "section reviews", "div share", "div social", "div tags", "div toolbar", "div legal", "div skip-link")
 
 
-def labelled_pages(count: int = 500, seed: int = 11) -> list[str]:
+# What pages that name their elements otherwise, or not at all, hold their article in.
+_UNNAMED_MAIN = ("div", "div", "section", "td", "main")
+
+# The share of such pages, on which only tags, lengths and links tell the article.
+UNNAMED = 0.5
+
+
+def labelled_pages(count: int = 800, seed: int = 11) -> list[str]:
     """Pages put together from known parts, with the article and everything else marked as such."""
     rng = random.Random(seed)
 
@@ -254,8 +277,23 @@ def labelled_pages(count: int = 500, seed: int = 11) -> list[str]:
         inner = rng.choice([f"<ul>{links}</ul>", sentence(), f"<p>{sentence()}</p>", f"<div>{sentence()}</div><p>{sentence()}</p>", f"<h{size}>{words(1, 4)}</h{size}><p>{sentence()}</p>", f"<h{size}>{words(1, 4)}</h{size}>"])
         return element(spec, inner, ' data-main="no"')
 
+    def unnamed(tag: str) -> str:
+        return f"{tag} {words(1, 2)}" if rng.random() < 0.5 else tag
+
+    def unnamed_rest() -> str:
+        """Lists of links and short lines, which look like what they are whatever their name."""
+        links = [f'<a href="/x">{words(1, 3)}</a>' for _ in range(rng.randint(2, 8))]
+        inner = rng.choice(["<ul>" + "".join(f"<li>{x}</li>" for x in links) + "</ul>", " | ".join(links), "".join(f"<p>{x}</p>" for x in links), words(1, 3)])
+        return element(unnamed(rng.choice(["div", "div", "ul", "section"])), inner, ' data-main="no"')
+
     pages = []
-    for _ in range(count):
+    for _ in range(int(count * UNNAMED)):
+        title = rng.choice([f"<h1>{words(2, 12)}</h1>", f"<h2>{words(2, 12)}</h2>", ""])
+        inner = title + "".join(block() for _ in range(rng.randint(2, 12)))
+        around = [unnamed_rest() for _ in range(rng.randint(0, 4))]
+        around.insert(rng.randint(0, len(around)), element(unnamed(rng.choice(_UNNAMED_MAIN)), inner, ' data-main="yes"'))
+        pages.append(f"<html><body>{''.join(around)}</body></html>")
+    for _ in range(count - len(pages)):
         title = rng.choice([f"<h1>{words(2, 12)}</h1>", f"<header><h1>{words(2, 12)}</h1></header>", f"<h1>{sentence(2, 14)}</h1><p class=\"byline\">{words(2, 4)}</p>", ""])
         inner = [title, *(block() if rng.random() < 0.8 else rest() for _ in range(rng.randint(1, 12)))]
         main = element(rng.choice(_MAIN if rng.random() < 0.5 else _MAIN[:2]), "".join(inner), ' data-main="yes"')

@@ -24,7 +24,7 @@ def test_labelled_pages_kept_back_from_training():
     model = pages.train([pages.parse(p) for p in pages.labelled_pages(300)])
     right = total = 0
     for tree in (pages.parse(p) for p in pages.labelled_pages(100, seed=99)):
-        unary = np.array([sum(model.weights.get(x, 0.0) for x in f) for f in tree.features])
+        unary = np.array([model.score(f) for f in tree.features])
         likely, _ = pages.Forest([tree]).marginals(unary, model.pairs)
         for node, _ in tree.texts:
             right += (likely[node] > 0.5) == tree.label[node]
@@ -68,3 +68,19 @@ def test_comments_notices_and_forms_around_an_article():
         "<form><label>Mail</label><p>Get our news.</p></form><footer>End</footer></body>"
     )
     assert pages.main_texts([page], pages.default_model()) == ["Title\nFirst part.\nSecond part."]
+
+
+def test_articles_without_telling_names():
+    article = "<h1>On rivers</h1><p>Every river begins somewhere small.</p><p>It gathers what the hills give it, and goes on to the sea.</p>"
+    want = "On rivers\nEvery river begins somewhere small.\nIt gathers what the hills give it, and goes on to the sea."
+    menu = "<ul><li><a href='/a'>Start</a></li><li><a href='/b'>Karte</a></li><li><a href='/c'>Kontakt</a></li></ul>"
+    pages_ = [
+        f"<div>{article}</div>", f"<html><body><div>{article}</div></body></html>", f"<div class='kopfzeile'>{menu}</div><div class='inhalt'>{article}</div>",
+        f"<body><div>{menu}</div><section id='beitrag'>{article}</section><div>{menu}</div></body>", f"<table><tr><td>{menu}</td><td>{article}</td></tr></table>",
+    ]
+    assert pages.main_texts(pages_, pages.default_model()) == [want] * len(pages_)
+
+
+def test_unclosed_media_and_formulas_lose_nothing():
+    page = "<article><p>First part.</p><video src='x'><p>Then <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><svg><p>Last part.</p></article>"
+    assert pages.main_texts([page], pages.default_model()) == ["First part.\nThen x=2 holds.\nLast part."]
