@@ -10,6 +10,9 @@ from __future__ import annotations
 from typing import Iterable, Optional
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from msglog.session import work_dir
 
 KEY = ("stream", "offset")
 
@@ -34,3 +37,20 @@ def distinct_values(envelope: DataFrame, *values: Column) -> DataFrame:
     A length, a flag or a key taken from a body is shuffled instead of the body.
     """
     return envelope.select(*KEY, *values).repartition(*KEY).distinct()
+
+
+def without_surplus_copies(stored: DataFrame) -> DataFrame:
+    """One row per (stream, offset) of a table read from files, without a shuffle of its messages.
+
+    The offsets alone, with the file and place of each row, tell which have copies.  These
+    are few, so Spark joins them to the table where its rows are read and leaves out all
+    copies but one; if they are many, it shuffles as :func:`distinct_messages` does.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    repeated = stored.select(*KEY, place.alias("place")).groupBy(*KEY).agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written, so that Spark knows their size before it plans the join.
+    path = f"{work_dir(stored.sparkSession, 'copies')}/rows"
+    repeated.select(*KEY, "kept").write.parquet(path)
+    copies = stored.sparkSession.read.schema("stream string, offset bigint, kept struct<file: bigint, row: bigint>").parquet(path)
+    rows = stored.select("*", place.alias("_place")).join(copies, list(KEY), "left")
+    return rows.where(F.col("kept").isNull() | (F.col("kept") == F.col("_place"))).select(*stored.columns)

@@ -2,9 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from msglog.operators.chains import chain_roots
-from msglog.operators.upsert import empty_target, merge_latest
+from msglog.operators.upsert import latest_of_batch
 from msglog.plans import orders as O
 from msglog.plans.common import envelopes
+from msglog.streaming import latest
+from msglog.streaming.latest import LatestTable, read_latest
 from tests.oracle import assert_same
 
 CASES = [
@@ -59,12 +61,28 @@ def test_chains_with_cycles_and_dangling_links(spark):
     }
 
 
-def test_replaying_a_range_changes_nothing(spark, sf0001):
+def test_replaying_a_range_changes_nothing(spark, sf0001, tmp_path):
     rows = O.upsert_rows(envelopes(spark, sf0001).dropDuplicates(["stream", "offset"]))
-    first = rows.where(F.col("offset") < 300)
-    target, marks = empty_target(spark)
-    target, marks = merge_latest(target, marks, first)
-    target, marks = merge_latest(target, marks, rows)
-    once = sorted(target.collect())
-    again, _ = merge_latest(target, marks, rows.where(F.col("offset").between(100, 900)))
-    assert sorted(again.collect()) == once
+    root, queues = str(tmp_path), sorted(r[0] for r in rows.select("stream").distinct().collect())
+    table = LatestTable(spark, root, "first", queues)
+    table.merge(rows.where("offset < 300"), 0)
+    table.merge(rows.where("offset >= 300"), 1)
+    once = sorted(read_latest(spark, root).collect())
+    table.merge(rows, 1)
+    # A restart reruns the last batch, and a new checkpoint reads an old range again.
+    LatestTable(spark, root, "first", queues).merge(rows.where("offset >= 300"), 1)
+    LatestTable(spark, root, "second", queues).merge(rows.where("offset BETWEEN 100 AND 900"), 0)
+    assert sorted(read_latest(spark, root).collect()) == once
+
+
+def test_parts_are_merged_now_and_then(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(latest, "FEWEST_PARTS", 2)
+    rows = O.upsert_rows(envelopes(spark, sf0001).where("stream = 'orders'").dropDuplicates(["offset"])).cache()
+    table = LatestTable(spark, str(tmp_path), "ck", ["orders"])
+    for i in range(7):
+        table.merge(rows.where(f"offset >= {i * 50} AND offset < {i * 50 + 50}"), i)
+    assert sorted(p.name for p in (tmp_path / "merged").iterdir()) == ["2", "4"]
+    want = latest_of_batch(rows.where("offset < 350 AND correlation_id IS NOT NULL"))
+    assert sorted(read_latest(spark, str(tmp_path)).collect()) == sorted(want.collect())
+    part = spark.read.parquet(latest.part_path(str(tmp_path), 6))
+    assert part.agg(F.min("offset")).first()[0] >= 300
