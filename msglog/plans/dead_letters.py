@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglog.functions import decode as D
 from msglog.functions.text import trim_space
-from msglog.plans.common import BODY_TEXT_SQL, ROUTING_KEY_SQL, envelopes, messages
-from msglog.operators.dedupe import distinct_messages
+from msglog.operators.lookup import MESSAGE_ID, ORDER_ID, read_lookup, with_id, with_ids, write_lookup
+from msglog.plans.common import BODY_TEXT_SQL, DECODED_SQL, ROUTING_KEY_SQL, envelopes, messages
+from msglog.session import work_dir
 from msglog.tables import load
 
 
@@ -74,8 +77,9 @@ def redrive(dead_letters: DataFrame, envelope: DataFrame) -> DataFrame:
         F.max("attempts").cast("int").alias("max_attempts"),
         F.array_sort(F.collect_set("consumer")).alias("consumers"),
     )
-    msgs = distinct_messages(envelope, ["annotations", "body_kind", "body"])
-    return msgs.join(rejections, ["stream", "offset"]).select(
+    # Join first: only the bodies of rejected messages have copies to drop.
+    found = envelope.select("stream", "offset", "annotations", "body_kind", "body").join(rejections, ["stream", "offset"])
+    return found.dropDuplicates(["stream", "offset"]).select(
         "stream", "offset", "rejections", "max_attempts", "consumers",
         D.routing_key().alias("routingKey"), D.body_text(on_bad_body="null").alias("body"),
     )
@@ -118,3 +122,27 @@ SELECT stream, "offset", consumer, rejected_at, min(redriven_at) AS redriven_at,
        count(DISTINCT redrive_id) AS redrives, arg_max(outcome, (redriven_at, redrive_id)).o AS last_outcome
 FROM l JOIN r USING (stream, "offset", consumer) WHERE redriven_at >= rejected_at GROUP BY ALL
 """
+
+
+def message_lookup(spark: SparkSession, folder: str, wanted: Optional[str] = None) -> DataFrame:
+    """For every rejected message, all messages of its order or else with its message id; or those of one id."""
+    path = f"{work_dir(spark, 'lookup')}/rows"
+    write_lookup(envelopes(spark, folder), path)
+    lookup, rejected = read_lookup(spark, path), rejected_keys(load(spark, folder, "dead_letters"))
+    if wanted is None:
+        ids = lookup.join(rejected, ["stream", "offset"]).select(F.coalesce(ORDER_ID, MESSAGE_ID).alias("id")).where("id IS NOT NULL")
+        found = with_ids(lookup, ids)
+    else:
+        found = with_id(lookup, wanted).withColumn("id", F.lit(wanted))
+    return found.join(rejected, ["stream", "offset"], "left").select(
+        "id", "stream", "offset", "routingKey", "receiveTimestamp", F.coalesce("rejected", F.lit(False)).alias("rejected"))
+
+
+MESSAGE_LOOKUP_SQL = f"""
+WITH m AS (SELECT stream, "offset", routingKey, receiveTimestamp, headers['correlation_id'] AS o, headers['message_id'] AS i FROM ({DECODED_SQL})),
+d AS (SELECT DISTINCT stream, "offset" FROM dead_letters),
+ids AS (SELECT DISTINCT coalesce(o, i) AS id FROM m JOIN d USING (stream, "offset") WHERE coalesce(o, i) IS NOT NULL)
+SELECT id, m.stream, m."offset", routingKey, receiveTimestamp, d.stream IS NOT NULL AS rejected
+FROM (SELECT o AS id, * FROM m UNION SELECT i AS id, * FROM m) m JOIN ids USING (id)
+LEFT JOIN d ON d.stream = m.stream AND d."offset" = m."offset"
+"""

@@ -133,27 +133,27 @@ def quarantine_reason():
     )
 
 
-def split_valid(envelope: DataFrame):
-    """Split distinct envelopes into (passing decoded rows, quarantined raw rows with reason)."""
-    checked = distinct_messages(envelope).withColumn("reason", quarantine_reason())
-    passing = D.to_rows(checked.where(F.col("reason").isNull()), include_offset=True, include_stream=True)
-    quarantine = checked.where(F.col("reason").isNotNull())
-    return passing, quarantine
-
+def write_validated(envelope: DataFrame, path: str) -> None:
+    """Write passing messages decoded and quarantined ones raw, in one pass and without failing on bad bodies.
 
-def write_validated(envelope: DataFrame, passing_path: str, quarantine_path: str) -> None:
-    """Write passing messages decoded and quarantined ones raw, without failing on bad bodies."""
-    passing, quarantine = split_valid(envelope)
-    passing.write.mode("overwrite").partitionBy("stream").parquet(passing_path)
-    quarantine.write.mode("overwrite").partitionBy("stream").parquet(quarantine_path)
+    They lie below ``outcome=passed`` and ``outcome=quarantined``, by stream.
+    """
+    checked = distinct_messages(envelope).withColumn("reason", quarantine_reason())
+    passed = F.col("reason").isNull()
+    message = F.struct(D.routing_key().alias("routingKey"), D.headers_map().alias("headers"), D.body_text(on_bad_body="null").alias("text"),
+                       D.receive_timestamp().alias("receiveTimestamp"))
+    raw = [F.when(~passed, F.col(c)).alias(c) for c in envelope.columns if c not in ("stream", "offset")]
+    outcome = F.when(passed, "passed").otherwise("quarantined").alias("outcome")
+    rows = checked.select(outcome, "stream", "offset", F.when(passed, message).alias("message"), *raw, "reason")
+    rows.write.mode("overwrite").partitionBy("outcome", "stream").parquet(path)
 
 
 def envelope_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Write the log split into decoded rows and a raw quarantine; return the quarantine with its reasons."""
-    run = work_dir(spark, "validated")
-    write_validated(envelopes(spark, folder), f"{run}/rows", f"{run}/quarantine")
-    schema = StructType([*ENVELOPE_SCHEMA.fields, StructField("reason", StringType())])
-    return spark.read.schema(schema).parquet(f"{run}/quarantine").select(
+    path = f"{work_dir(spark, 'validated')}/rows"
+    write_validated(envelopes(spark, folder), path)
+    schema = StructType([*ENVELOPE_SCHEMA.fields, StructField("reason", StringType()), StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(path).where("outcome = 'quarantined'").select(
         "stream", "offset", "reason", "body_kind", D.body_bytes().cast("long").alias("body_bytes")
     )
 

@@ -42,24 +42,27 @@ def order_body(text: Column) -> Column:
     return F.when(fits, order)
 
 
-def land_order_lines(envelope: DataFrame, lines_path: str, quarantine_path: str) -> None:
-    """Write one row per order line, and the raw messages whose body is no order."""
+def land_order_lines(envelope: DataFrame, path: str) -> None:
+    """Write one row per order line, and the raw messages whose body is no order, in one pass.
+
+    They lie below ``outcome=line`` and ``outcome=quarantined``.
+    """
     orders = distinct_messages(select_queue(envelope, "orders")).withColumn("order", order_body(D.body_text(on_bad_body="null")))
-    lines = orders.where(F.col("order").isNotNull()).select(
-        "offset", "order", D.receive_timestamp().alias("receiveTimestamp"), F.posexplode("order.lines").alias("at", "item")
-    )
+    fits, raw = F.col("order").isNotNull(), [c for c in envelope.columns if c != "offset"]
+    lines = orders.select("*", F.posexplode_outer("order.lines").alias("at", "item")).where(~fits | F.col("at").isNotNull())
     lines.select(
-        "offset", (F.col("at") + 1).alias("line"), "order.order_id", "order.customer", "order.currency", "item.*", "receiveTimestamp"
-    ).write.mode("overwrite").parquet(lines_path)
-    orders.where(F.col("order").isNull()).drop("order").write.mode("overwrite").parquet(quarantine_path)
+        F.when(fits, "line").otherwise("quarantined").alias("outcome"), "offset", (F.col("at") + 1).alias("line"),
+        "order.order_id", "order.customer", "order.currency", "item.*", F.when(fits, D.receive_timestamp()).alias("receiveTimestamp"),
+        *[F.when(~fits, F.col(c)).alias(c) for c in raw],
+    ).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The orders queue as one typed row per order line; other bodies go to a quarantine."""
-    run = work_dir(spark, "order-lines")
-    land_order_lines(envelopes(spark, folder), f"{run}/lines", f"{run}/quarantine")
-    schema = StructType.fromDDL(ORDER_LINE_SCHEMA)
-    return spark.read.schema(schema).parquet(f"{run}/lines")
+    path = f"{work_dir(spark, 'order-lines')}/rows"
+    land_order_lines(envelopes(spark, folder), path)
+    lines = StructType.fromDDL(ORDER_LINE_SCHEMA)
+    return spark.read.schema(f"{ORDER_LINE_SCHEMA}, outcome string").parquet(path).where("outcome = 'line'").select(*lines.names)
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
