@@ -30,23 +30,35 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def annotation_values(annotations="annotations") -> Column:
+    """The annotations as a variant, which Parquet stores field by field; NULL if they are no JSON."""
+    return F.try_parse_json(_col(annotations))
+
+
 def routing_key_variant(annotations="annotations") -> Column:
     """The raw ``x-routing-key`` annotation as a variant (NULL if absent)."""
-    return F.variant_get(
-        F.try_parse_json(_col(annotations)), f"$['{ROUTING_KEY_ANNOTATION}']", "variant"
-    )
+    return F.variant_get(annotation_values(annotations), f"$['{ROUTING_KEY_ANNOTATION}']", "variant")
 
 
-def routing_key(annotations="annotations") -> Column:
-    """Routing key: the annotation only when it is a JSON string.
+def _if_text(v: Column) -> Column:
+    """A variant's text if it is a JSON string.
 
     A variant is a string exactly when its JSON text starts with a quote;
     testing that is cheaper than building the type name of every value.
     """
-    v = routing_key_variant(annotations)
     return F.when(F.startswith(F.to_json(v), F.lit('"')), v.cast("string"))
 
 
+def routing_key(annotations="annotations") -> Column:
+    """Routing key: the annotation only when it is a JSON string."""
+    return _if_text(routing_key_variant(annotations))
+
+
+def stored_routing_key(values="annotation_values") -> Column:
+    """The same from stored :func:`annotation_values`, of which only this one field is read."""
+    return _if_text(F.variant_get(_col(values), f"$['{ROUTING_KEY_ANNOTATION}']", "variant"))
+
+
 def annotation_form(annotations="annotations") -> Column:
     """How the routing-key annotation is written.
 

@@ -22,6 +22,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msglog.functions import decode as D
 from msglog.operators.dedupe import distinct_messages
 from msglog.operators.ordering import rank_in_order
 from msglog.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
@@ -35,6 +36,8 @@ COMPACTED_SCHEMA = (
 
 # Below the index: a note for every write that has begun.
 STARTED = "_started"
+# The annotations as a variant column.
+VALUES = "annotation_values"
 # Below an archive: messages that came after later ones of their queue.
 LATE = "_late"
 
@@ -54,13 +57,24 @@ def write_archive(rows: DataFrame, path: str, mode: str) -> None:
     if add:
         index_cut_off_writes(spark, path)
         _create(spark, note)
-    ordered = one_copy_in_offset_order(rows).withColumn(PART, F.lit(part)).sortWithinPartitions("stream", PART, "offset")
+    ordered = _with_values(one_copy_in_offset_order(rows)).withColumn(PART, F.lit(part)).sortWithinPartitions("stream", PART, "offset")
     ordered.write.mode(mode).partitionBy("stream", PART).parquet(path)
     index_files(spark, path, part)
     if add:
         _delete(spark, note)
 
 
+def _with_values(rows: DataFrame) -> DataFrame:
+    """Add the annotations field by field, beside their exact text, for jobs that need only one of them."""
+    return rows.withColumn(VALUES, D.annotation_values())
+
+
+def routing_keys(spark: SparkSession, path: str) -> DataFrame:
+    """(stream, offset, routingKey) of the archive at ``path``, without reading its annotations as text."""
+    stored = spark.read.schema(f"stream string, offset bigint, {VALUES} variant").parquet(path)
+    return stored.select("stream", "offset", D.stored_routing_key(VALUES).alias("routingKey"))
+
+
 def index_files(spark: SparkSession, path: str, part: str = "*") -> None:
     """Add the files of one write, by default of all, to the archive's offset index."""
     written = f"{path}/stream=*/{PART}={part}"
@@ -169,7 +183,7 @@ def compact_archive(envelope: DataFrame, path: str, per_file: int = 10_000) -> D
     ranked = rank_in_order(distinct_messages(envelope, KEY), out="rank")
     places = ranked.select(*KEY, F.lpad(F.floor((F.col("rank") - 1) / F.lit(per_file)).cast("string"), 12, "0").alias(PART))
     rows = distinct_messages(envelope.select(*ENVELOPE_COLUMNS)).join(places, KEY)
-    files = rows.repartition("stream", PART).sortWithinPartitions("stream", PART, "offset")
+    files = _with_values(rows.repartition("stream", PART)).sortWithinPartitions("stream", PART, "offset")
     files.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy("stream", PART).parquet(path)
     index_files(spark, path)
     if not archive_exists(spark, f"{path}/{INDEX_FOLDER}"):

@@ -135,3 +135,16 @@ def test_a_write_that_was_cut_off_is_indexed_by_the_next(spark, sf0001, tmp_path
         L.append_to_log(spark, env.where("offset < 300"), archive)
     index = L.offset_index(spark, archive)
     assert index.agg(F.sum("n_messages")).first()[0] == L.read_archive(spark, archive).count() == env.where("offset < 300").select(*L.KEY).distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_routing_keys_are_read_without_the_annotations(spark, request, tmp_path, folder):
+    env = spark.read.parquet(f"{request.getfixturevalue(folder)}/envelopes.parquet")
+    archive = str(tmp_path / "log")
+    L.append_to_log(spark, env, archive)
+    keys = L.routing_keys(spark, archive)
+    want = env.select("stream", "offset", D.D.routing_key().alias("routingKey")).distinct()
+    assert sorted(spark_rows(keys)) == sorted(spark_rows(want))
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "annotation_values:struct<0:variant" in plan and "annotations:string" not in plan
+    assert sorted(spark_rows(L.read_archive(spark, archive))) == sorted(spark_rows(env.select(*L.ENVELOPE_COLUMNS).distinct()))
