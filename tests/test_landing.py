@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from msglog.functions.decode import routing_key
 from msglog.operators import landing as L
 from msglog.plans import decoding as D
 from msglog.plans import landing as J
@@ -143,7 +144,7 @@ def test_routing_keys_are_read_without_the_annotations(spark, request, tmp_path,
     archive = str(tmp_path / "log")
     L.append_to_log(spark, env, archive)
     keys = L.routing_keys(spark, archive)
-    want = env.select("stream", "offset", D.D.routing_key().alias("routingKey")).distinct()
+    want = env.select("stream", "offset", routing_key().alias("routingKey")).distinct()
     assert sorted(spark_rows(keys)) == sorted(spark_rows(want))
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "annotation_values:struct<0:variant" in plan and "annotations:string" not in plan
