@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +151,17 @@ def test_routing_keys_are_read_without_the_annotations(spark, request, tmp_path,
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "annotation_values:struct<0:variant" in plan and "annotations:string" not in plan
     assert sorted(spark_rows(L.read_archive(spark, archive))) == sorted(spark_rows(env.select(*L.ENVELOPE_COLUMNS).distinct()))
+
+
+def test_limits_of_queues_never_gather_a_queue_in_one_task(spark, sf001):
+    env = spark.read.parquet(f"{sf001}/envelopes.parquet")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Below the size of the table, as a large one would be.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        first_kept = L.expired_below(env, spark.createDataFrame([("orders", 9)], "stream string, position long"), 7)
+        for joined in (env.join(first_kept, "stream"),):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\(stream#\d+,? \d+", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
