@@ -160,7 +160,7 @@ def test_limits_of_queues_never_gather_a_queue_in_one_task(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
     try:
         first_kept = L.expired_below(env, spark.createDataFrame([("orders", 9)], "stream string, position long"), 7)
-        for joined in (env.join(first_kept, "stream"),):
+        for joined in (env.join(first_kept, "stream"), L.missing_from_archive(env, env.where("offset < 9"))):
             plan = joined._jdf.queryExecution().executedPlan().toString()
             assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\(stream#\d+,? \d+", plan)
     finally:
