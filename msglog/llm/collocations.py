@@ -8,7 +8,8 @@ words, most of them for phrases that occur once.  Three passes avoid that:
    the bucket's occurrences divided by the least frequency asked for, so it drops no
    phrase that is frequent enough.
 2. The same for longer phrases, but only for those whose word pairs all survived.
-3. The survivors are counted exactly, by their text.
+3. The survivors are counted exactly, by their text.  A task adds up its counts before it
+   hands them on, so their number follows the different phrases, not the occurrences.
 
 The survivors reach the tasks as a bit map of fixed size.  Phrases that share a bit with
 one only cost time: the exact counts sort them out.
@@ -38,6 +39,8 @@ UNKNOWN = "und"
 # Phrase occurrences that one summary takes in, and hashes that a task counts at once.
 BUCKET_MASS = 1 << 24
 SLICE_HASHES = 1 << 22
+# Counted phrases that a task holds before it hands them on.
+HELD_PHRASES = 1 << 20
 
 # The survivors' bit map takes two to this power bits.
 MAP_BITS = 27
@@ -170,6 +173,38 @@ def bit_map(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
+def added_up(counts: list[pa.Table]) -> pa.Table:
+    """Tables of ``(lang, phrase, n)`` as one, with a single row per phrase of a language."""
+    return pa.concat_tables(counts).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+
+
+def part_counts(docs: DataFrame, longest: int, survivors: np.ndarray) -> DataFrame:
+    """``(lang, phrase, n)``: each task's counts of the phrases up to ``longest`` words that survived."""
+    shared = docs.sparkSession.sparkContext.broadcast(survivors)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for langs, block, texts in (part for batch in batches for part in _blocks(batch)):
+            words, text = Words(langs, block, texts), block.tobytes().lower()
+            totals = np.bincount(words.langs, minlength=len(langs))
+            found = [(np.arange(len(langs)), [b""] * len(langs), totals)]
+            for width, first, hashes in words.phrases(longest, longest, shared.value):
+                _, at, n = np.unique(hashes, return_index=True, return_counts=True)
+                at = first[at]
+                spelt = [text[x:y] for x, y in zip(words.starts[at].tolist(), words.ends[at + width - 1].tolist())]
+                found.append((words.langs[at], [b" ".join(s.split()) for s in spelt] if width > 1 else spelt, n))
+            lang, phrase, n = (np.concatenate([f[0] for f in found]), [p for f in found for p in f[1]], np.concatenate([f[2] for f in found]))
+            held.append(pa.table({"lang": pa.array(langs, pa.string()).take(pa.array(lang)), "phrase": pa.array(phrase, pa.binary()).cast(pa.string()), "n": n.astype(np.int64)}))
+            if sum(map(len, held)) > 2 * HELD_PHRASES:
+                held = [added_up(held)]
+                if len(held[0]) > HELD_PHRASES:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from added_up(held).to_batches()
+
+    return _tables(docs).mapInArrow(count, "lang string, phrase string, n long")
+
+
 def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """``(lang, phrase, a)``: how often each phrase of up to ``longest`` words occurs that does so ``least`` times.
 
@@ -179,24 +214,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     for widths in (range(1, 3), range(3, longest + 1)):
         if widths:
             survivors = survivors | bit_map(summarised(written(_hash_counts(docs, widths, survivors), "phrase-hashes"), least))
-    shared = docs.sparkSession.sparkContext.broadcast(survivors)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for langs, block, texts in _blocks(batch):
-                words, text = Words(langs, block, texts), block.tobytes().lower()
-                totals = np.bincount(words.langs, minlength=len(langs))
-                found = [(np.arange(len(langs)), [b""] * len(langs), totals)]
-                for width, first, hashes in words.phrases(longest, longest, shared.value):
-                    _, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                    at = first[at]
-                    spelt = [text[x:y] for x, y in zip(words.starts[at].tolist(), words.ends[at + width - 1].tolist())]
-                    found.append((words.langs[at], [b" ".join(s.split()) for s in spelt] if width > 1 else spelt, n))
-                lang, phrase, n = (np.concatenate([f[0] for f in found]), [p for f in found for p in f[1]], np.concatenate([f[2] for f in found]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs, pa.string()).take(pa.array(lang)), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
-
-    exact = _tables(docs).mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+    exact = part_counts(docs, longest, survivors).groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
     return written(exact.where((F.col("a") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
 

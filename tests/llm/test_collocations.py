@@ -58,6 +58,17 @@ def test_long_texts_are_cut_between_phrases(rows, monkeypatch):
     assert {tuple(r) for r in C.collocations(with_lang(rows, texts), least=3).collect()} == brute_force(texts, 3, 5, 2000)
 
 
+def test_a_task_hands_on_each_phrase_once(rows, monkeypatch):
+    monkeypatch.setattr(C, "BLOCK_BYTES", 64)
+    docs = with_lang(rows, [("en", "one two three")] * 200).coalesce(1)
+    everything = np.full(1 << (C.MAP_BITS - 6), -1, np.int64).view(np.uint64)
+    want = {"": 600, "one": 200, "two": 200, "three": 200, "one two": 200, "two three": 200}
+    found = C.part_counts(docs, 2, everything).collect()
+    assert len(found) == len(want) and {r.phrase: r.n for r in found} == want
+    monkeypatch.setattr(C, "HELD_PHRASES", 4)
+    assert {r.phrase: r.a for r in C.phrase_counts(docs, 100, 2).collect()} == want
+
+
 def test_summaries_keep_every_frequent_key():
     rng = np.random.default_rng(1)
     items = np.concatenate([rng.integers(0, 100_000, 90_000), np.repeat(np.arange(20), 500)])
