@@ -29,15 +29,14 @@ def message_features(envelope: DataFrame) -> DataFrame:
     ``envelope`` holds the raw columns stream, annotations, properties,
     body_kind and body.
     """
-    headers = D.headers_map()
-    text = F.when(F.col("body").isNotNull(), D.raw_body_text())
-    body_json = F.try_parse_json(text)
-    body_keys = F.json_object_keys(text)
-    json_form = (
-        F.when(F.col("body").isNull(), "none")
-        .when(body_json.isNull(), "invalid")
-        .otherwise(F.schema_of_variant(body_json).substr(1, 6))
+    # Headers and body are parsed in steps of their own, as later expressions use each several times.
+    rows = envelope.withColumns({"_headers": D.headers_map(), "_text": F.when(F.col("body").isNotNull(), D.raw_body_text())})
+    rows = rows.withColumns({"_json": F.try_parse_json("_text"), "_keys": F.json_object_keys("_text")})
+    rows = rows.withColumn(
+        "_form",
+        F.when(F.col("body").isNull(), "none").when(F.col("_json").isNull(), "invalid").otherwise(F.schema_of_variant("_json").substr(1, 6)),
     )
+    headers, body_keys, json_form = F.col("_headers"), F.col("_keys"), F.col("_form")
     props_form = (
         F.when(F.col("properties").isNull(), "none").when(headers.isNull(), "invalid").otherwise("object")
     )
@@ -61,8 +60,8 @@ def message_features(envelope: DataFrame) -> DataFrame:
         _prefixed("bk", body_keys),
         _prefixed("q_bk", F.transform(body_keys, lambda k: F.concat_ws("|", q, k))),
     )
-    return envelope.select(
-        "*",
+    return rows.select(
+        *envelope.columns,
         tokens.alias("tokens"),
         F.log1p(F.coalesce(D.body_bytes(), F.lit(0))).cast("double").alias("log_body_bytes"),
         F.coalesce(F.size(F.map_keys(headers)), F.lit(-1)).cast("double").alias("n_headers"),

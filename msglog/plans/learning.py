@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from msglog.functions import decode as D
 from msglog.functions.features import NUMERIC_FEATURES, message_features
+from msglog.operators.dedupe import distinct_messages
 from msglog.plans.common import messages
 from msglog.plans.dead_letters import rejected_keys
-from msglog.session import work_dir
+from msglog.session import work_dir, written
 from msglog.tables import load
 
 log = logging.getLogger(__name__)
@@ -38,12 +39,15 @@ ENVELOPE_FEATURE_COLUMNS = ["annotations", "properties", "body_kind", "body", "t
 
 
 def labelled_messages(envelope: DataFrame, dead_letters: DataFrame) -> DataFrame:
-    """Distinct messages with ``label`` 1.0 when any consumer dead-lettered them, else 0.0."""
-    from msglog.operators.dedupe import distinct_messages
+    """The features of distinct messages, with ``label`` 1.0 when any consumer dead-lettered them, else 0.0.
 
-    msgs = distinct_messages(envelope, ENVELOPE_FEATURE_COLUMNS)
+    Features are taken before copies are dropped, so no body is shuffled, and written,
+    so training and scoring don't parse the messages again.
+    """
+    features = message_features(envelope.select("stream", "offset", *ENVELOPE_FEATURE_COLUMNS))
+    msgs = distinct_messages(features, ["timestamp_ms", "tokens", *NUMERIC_FEATURES])
     flagged = msgs.join(rejected_keys(dead_letters), ["stream", "offset"], "left")
-    return flagged.withColumn("label", F.col("rejected").isNotNull().cast("double")).drop("rejected")
+    return written(flagged.withColumn("label", F.col("rejected").isNotNull().cast("double")).drop("rejected"), "message-features")
 
 
 def rejection_pipeline() -> Pipeline:
@@ -73,10 +77,9 @@ def train_and_score(labelled: DataFrame, cutoff: dt.datetime = REJECTION_CUTOFF)
     p_rejected), not yet computed.
     """
     cutoff_ms = int(cutoff.timestamp() * 1000)
-    featured = message_features(labelled)
-    train = with_class_weights(featured.where(F.col("timestamp_ms") < F.lit(cutoff_ms)))
+    train = with_class_weights(labelled.where(F.col("timestamp_ms") < F.lit(cutoff_ms)))
     model = rejection_pipeline().fit(train)
-    scored = model.transform(featured.where(F.col("timestamp_ms") >= F.lit(cutoff_ms))).select(
+    scored = model.transform(labelled.where(F.col("timestamp_ms") >= F.lit(cutoff_ms))).select(
         "stream", "offset", "label", vector_to_array("probability").getItem(1).alias("p_rejected")
     )
     return model, scored
@@ -108,11 +111,11 @@ def dead_letter_classifier(spark: SparkSession, folder: str, model_dir: Optional
     model, scored = train_and_score(labelled)
     model.write().overwrite().save(f"{run}/model")
     scored.write.mode("overwrite").parquet(f"{run}/scores")
-    written = spark.read.schema(SCORED_SCHEMA).parquet(f"{run}/scores")
-    auc = area_under_roc(written)
+    scores = spark.read.schema(SCORED_SCHEMA).parquet(f"{run}/scores")
+    auc = area_under_roc(scores)
     spark.createDataFrame([(auc,)], "area_under_roc double").write.mode("overwrite").json(f"{run}/metrics")
     log.info("dead-letter classifier: area under ROC %s over messages from %s", auc, REJECTION_CUTOFF)
-    return written.select("stream", "offset", "p_rejected")
+    return scores.select("stream", "offset", "p_rejected")
 
 
 def classifier_auc(spark: SparkSession, model_dir: str) -> Optional[float]:

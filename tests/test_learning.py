@@ -24,6 +24,14 @@ def test_dead_letter_classifier_quality(spark, sf001, tmp_path):
     assert scored.select("stream", "offset").distinct().count() == want
 
 
+def test_training_and_scoring_read_finished_features(spark, sf0001):
+    env, rejected = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("envelopes", "dead_letters"))
+    labelled = J.labelled_messages(env, rejected)
+    assert "body" not in labelled.columns and labelled.count() == env.select("stream", "offset").distinct().count()
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "json" not in plan and "Exchange" not in plan
+
+
 def _hourly_by_hand(folder):
     con = duck(folder)
     rows = con.execute('SELECT DISTINCT stream, "offset", timestamp_ms FROM envelopes').df()
