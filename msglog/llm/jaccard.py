@@ -11,6 +11,8 @@ order for all, common shingles last.  The join runs in three steps:
 2. What remains ties sets into groups of highly similar sets.  In a group, the
    overlaps of one set with all others are derived from those already computed
    for its most similar set: only the shingles in which the two differ are looked up.
+   A group too large for one task is compared block by block; its sets then travel as
+   their differences from a common centre, which are short.
 3. Linked sets form components.
 
 Documents with equal sets count as one set until the end, so copies are never
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglog.llm.common import mix64, spans, utf8_rows, whole_runs, whole_text, word_hashes, written
@@ -44,6 +46,8 @@ INDEXED_TEXTS = 512
 # A task compares two blocks of at most so many sets and shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 21
+# About so many sets of a large group decide what its centre holds.
+CENTRE_SETS = 32
 
 _U64 = np.uint64
 
@@ -240,11 +244,16 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _linked(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links that connect the sets of two blocks, and for each set how many documents it links to there."""
-    ids, block = table["set_id"].to_numpy(), table["own"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-    shared, n = overlaps(sets), np.array([len(s) for s in sets])
-    link = 100 * shared.astype(np.int64) >= percent * (n[:, None] + n[None, :] - shared)
+    """Links that connect the sets of two blocks, and for each set how many documents it links to there.
+
+    Two sets share half of what their sizes exceed their differences from the centre by, and
+    all that these differences have in common.
+    """
+    ids, block, n = (table[c].to_numpy() for c in ("set_id", "own", "n"))
+    differences = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    like = n - np.array([len(d) for d in differences])
+    shared = (like[:, None] + like[None, :]) // 2 + overlaps(differences)
+    link = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
     np.fill_diagonal(link, False)
     if table["low"][0] != table["high"][0]:
         link &= block[:, None] != block[None, :]
@@ -259,6 +268,50 @@ def _linked(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.n
     return ids[a[keep]], ids[b[keep]], link @ table["copies"].to_numpy()
 
 
+def _centre(members: pa.Table) -> pa.Table:
+    """The shingles that more than half of the given sets of a group have."""
+    shingles, holders = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in members["shingles"].to_pylist()]), return_counts=True)
+    return pa.table({"component": members["component"][:1], "centre": pa.array([shingles[2 * holders > len(members)].tobytes()], pa.binary())})
+
+
+def _from_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put in place of each set the shingles that only it or only its group's centre has."""
+    for batch in batches:
+        rows = zip(batch.column("shingles"), batch.column("centre"))
+        differences = [np.setxor1d(*(np.frombuffer(x.as_py() or b"", np.uint64) for x in row), assume_unique=True).tobytes() for row in rows]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(differences, pa.binary())], batch.schema.names[:-1])
+
+
+def _blocks(size: Column) -> Column:
+    """How many blocks the sets of a group need if ``size`` shingles stand for each."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(size) / BLOCK_SHINGLES)).cast("int")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Give each set of a group to the tasks ``(component, low, high)`` that compare its block ``own`` with another.
+
+    ``members`` has the columns set_id, copies, component, n and shingles.  A set of a large group
+    goes to as many tasks as there are blocks, so there it is replaced by its difference from the centre.
+    """
+    parts = F.ceil(F.greatest(F.count("*") / CENTRE_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("parts")
+    sizes = written(members.groupBy("component").agg(_blocks(F.col("n")).alias("blocks"), parts), "group-sizes")
+    large = members.join(sizes.where("blocks > 1"), "component")
+    centres = written(
+        large.where(F.pmod("set_id", "parts") == 0).select("component", "shingles").groupBy("component")
+        .applyInArrow(_centre, "component long, centre binary"), "group-centres")
+    columns = ["set_id", "copies", "component", "n", "shingles"]
+    near = written(
+        large.join(centres, "component", "left").select(*columns, "centre")
+        .mapInArrow(_from_centre, members.select(*columns).schema), "set-differences")
+    blocks = near.groupBy("component").agg(_blocks(F.length("shingles") / 8).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    spread = near.join(blocks, "component").withColumn("own", own).withColumn("other", other).select(
+        *columns, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    small = members.join(sizes.where("blocks = 1"), "component")
+    return small.select(*columns, *[F.lit(0).alias(c) for c in ("own", "low", "high")]).unionByName(spread)
+
+
 def _links(docs: DataFrame, groups: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between sets (a, b), and rows (set_id, links) with the documents that a set links to."""
     spark = docs.sparkSession
@@ -298,17 +351,10 @@ def _links(docs: DataFrame, groups: DataFrame, described: DataFrame, width: int,
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "links"])
 
     nodes = groups.withColumnRenamed("node", "set_id").join(described, "set_id")
-    blocks = nodes.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     sets = docs.select(whole_text().alias("text")).mapInArrow(pick, "set_id long, shingles binary").dropDuplicates(["set_id"])
-    placed = (
-        nodes.join(blocks, "component").withColumn("own", own).withColumn("other", other)
-        .select("set_id", "copies", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .join(sets, "set_id")
-    )
+    members = written(nodes.join(sets, "set_id").select("set_id", "copies", "component", F.col("n").cast("long").alias("n"), "shingles"), "group-sets")
     return written(
-        placed.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "set_id")
+        in_blocks(members).repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "set_id")
         .mapInArrow(solve, "a long, b long, links long"), "set-links")
 
 

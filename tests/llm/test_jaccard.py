@@ -68,6 +68,17 @@ def test_blocks_of_a_large_group_find_the_same_links(rows, monkeypatch):
     assert result(jaccard.similar_documents(rows(docs))) == brute(docs)
 
 
+def test_sets_of_a_large_group_are_not_written_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 1 << 63, 2000, np.uint64)
+    sets = [np.unique(np.append(base[rng.random(2000) > 0.01], rng.integers(0, 1 << 63, 20, np.uint64))) for _ in range(160)]
+    members = spark.createDataFrame([(i, 1, 5, len(s), s.tobytes()) for i, s in enumerate(sets)], "set_id long, copies long, component long, n long, shingles binary")
+    spread = jaccard.in_blocks(members).selectExpr("count(DISTINCT own) AS blocks", "sum(length(shingles)) AS size").first()
+    # Twenty blocks, and yet less is written than the sets themselves hold.
+    assert spread.blocks == 20 and spread.size < sum(s.nbytes for s in sets)
+
+
 def test_empty_table(rows):
     assert jaccard.similar_documents(rows([])).count() == 0
 
