@@ -3,16 +3,21 @@
 Three rules find assignments, cloud access keys and long hexadecimal strings.
 Every other string that could be a credential is shown to a small convolutional
 network, together with the characters around it.  The network learns, in numpy,
-from the findings of the rules in a bounded sample of documents, also with other
-letters and in other surroundings, against ordinary strings of the same
-documents.  Its scores are calibrated on a part kept back, where the threshold is
-the highest that still finds the asked share of secrets.
+from the findings of the rules, also with other letters and in other surroundings,
+against the ordinary strings of the same documents.
+
+A few documents give it its first weights.  Then every task goes on learning from
+all strings of its own documents, and the mean of the tasks' weights is kept.  A
+fifth of the documents is held back from that.  On all their strings the scores are
+calibrated, and the threshold is the highest that still finds the asked share of
+secrets.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msglog.llm.common import fitted, whole_row, whole_text
+from msglog.llm.common import BLOCK_BYTES, fitted, runs_of, whole_row, whole_text
 from msglog.tables import load
 
 # The kinds of findings in the order in which they are listed; rules first.
@@ -37,17 +42,28 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # What the network looks at: 16 or more characters of keys and encodings, with a digit and a letter.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-_ORDINARY = re.compile(r"(?<!\S)\S{10,}")
+# Ordinary strings are runs of at least so many characters other than white space.
+ORDINARY = 10
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"))
 
 BEFORE, INSIDE, AFTER = 12, 32, 4
 FILTERS, WIDTH = 16, 4
 
-SAMPLE_DOCS = 3000
-# Ordinary strings that training takes from each of them, from places all over its text, and made-up harmless ones.
-ORDINARY_STRINGS = 20
-HARMLESS_STRINGS = 6000
-RECALL = 0.98
+# Documents that give the first weights, and the training steps on them.
+FIRST_DOCS = 3000
 ROUNDS = 240
+# Strings made up for each document: secrets in its surroundings, and harmless ones of its words.
+MADE_UP, HARMLESS = 1, 2
+RECALL = 0.98
+
+# All other documents are learned from in steps of so many strings.  Those whose score is this close to right change nothing.
+STEP_STRINGS = 1024
+SETTLED = 0.02
+RATE = 0.002
+# Scores are counted in steps of one 64th up to this size.
+SCORE_STEPS, HIGHEST = 64, 50
+# Weights are added up as whole numbers of this fraction, so that their order doesn't matter.
+FRACTION = 1 << 24
 
 _ALPHABETS = tuple(np.array(list(x)) for x in (
     "0123456789abcdef", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
@@ -103,35 +119,40 @@ def _forward(table: np.ndarray, bias: np.ndarray, codes: np.ndarray) -> tuple[np
     return response, np.hstack((response.max(1), response.mean(1)))
 
 
-def _train(codes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(3)
-    params = [rng.normal(0, 0.3, (WIDTH, 256, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, 2 * FILTERS + 1)]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    sides = [np.flatnonzero(labels == i) for i in (0, 1)]
-    for step in range(1, ROUNDS + 1):
-        rows = np.concatenate([rng.choice(s, 64) for s in sides])
-        table, bias, out = params
-        response, pooled = _forward(table, bias, codes[rows])
-        error = (1 / (1 + np.exp(-(pooled @ out[:-1] + out[-1]))) - labels[rows]) / len(rows)
+class Training:
+    """Gradient steps from given weights, each as large as the steps before it suggest (Adam)."""
+
+    def __init__(self, params: list[np.ndarray], rate: float):
+        self.params, self.rate, self.steps = [np.array(p, np.float32) for p in params], rate, 0
+        self.moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self.params]
+
+    def step(self, codes: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> None:
+        table, bias, out = self.params
+        response, pooled = _forward(table, bias, codes)
+        error = ((_chance(pooled @ out[:-1] + out[-1]) - labels) * weight).astype(np.float32)
         steps = response.shape[1]
         to_pooled = error[:, None] * out[:-1]
         back = np.repeat(to_pooled[:, None, FILTERS:] / steps, steps, 1)
         peak = response.argmax(1)
-        back[np.arange(len(rows))[:, None], peak, np.arange(FILTERS)] += to_pooled[:, :FILTERS]
+        back[np.arange(len(codes))[:, None], peak, np.arange(FILTERS)] += to_pooled[:, :FILTERS]
         back *= response > 0
         to_table = np.zeros_like(table)
         for k in range(WIDTH):
-            np.add.at(to_table[k], codes[rows][:, k : k + steps], back)
+            np.add.at(to_table[k], codes[:, k : k + steps], back)
         gradients = [to_table, back.sum((0, 1)), np.append(error @ pooled, error.sum())]
-        for p, g, (first, second) in zip(params, gradients, moments):
+        self.steps += 1
+        for p, g, (first, second) in zip(self.params, gradients, self.moments):
             first += 0.1 * (g - first)
             second += 0.01 * (g * g - second)
-            p -= 0.02 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return tuple(params)
+            p -= self.rate * (first / (1 - 0.9**self.steps)) / (np.sqrt(second / (1 - 0.99**self.steps)) + 1e-8)
+
+
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
 def _raw_scores(table: np.ndarray, bias: np.ndarray, out: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return np.concatenate([_forward(table, bias, codes[i : i + 512])[1] @ out[:-1] + out[-1] for i in range(0, len(codes), 512)])
+    return np.concatenate([_forward(table, bias, codes[i : i + 256])[1] @ out[:-1] + out[-1] for i in range(0, len(codes), 256)])
 
 
 def harmless(words: list[str], rng: np.random.Generator) -> str:
@@ -159,61 +180,132 @@ def harmless(words: list[str], rng: np.random.Generator) -> str:
 
 
 def labelled_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Training examples: secrets that the rules find and variants of them, against the texts' other strings and harmless ones."""
-    rng = np.random.default_rng(7)
-    secrets, ordinary = [], []
+    """Training examples: secrets that the rules find and variants of them, against all other strings of the texts and harmless ones."""
+    # A byte per character; the gaps between texts are as wide as the surroundings.
+    gap = " " * BEFORE
+    joined = gap + gap.join(texts) + " " * INSIDE
+    block = np.frombuffer(joined.encode("ascii", "replace"), np.uint8)
+    rng = np.random.default_rng(zlib.crc32(block))
+    secrets, taken, at = [], np.zeros(len(block) + 1, np.int32), BEFORE
     for text in texts:
-        taken = rule_spans(text)
-        for start, end, kind in taken:
+        for start, end, kind in rule_spans(text):
+            taken[at + start + 1 : at + end + 1] = 1
             if kind != HEX:
                 secrets.append((text[max(0, start - BEFORE) : start], text[start:end].split("=")[-1].strip(" \"':"), text[end : end + AFTER]))
-        overlaps = _overlap_test(taken)
-        for at in rng.integers(len(text), size=ORDINARY_STRINGS) if text else ():
-            m = _ORDINARY.search(text, int(at))
-            if m and not overlaps(*m.span()):
-                ordinary.append((text[max(0, m.start() - BEFORE) : m.start()], m[0], text[m.end() : m.end() + AFTER]))
-    if not ordinary:
-        ordinary = [("", "word" * 4, "")]
-    words = [w for _, x, _ in ordinary for w in re.findall("[a-z]{2,}", x)] or ["word"]
-    words = [w[: rng.integers(2, 10)] for w in words]
-    around = [secrets, ordinary] if secrets else [ordinary]
-    for i in range(3000 + HARMLESS_STRINGS):
-        sides = around[rng.integers(len(around))] if i < 3000 else ordinary
-        before, _, after = sides[rng.integers(len(sides))]
-        if i < 3000:
-            secrets.append((before, "".join(rng.choice(_ALPHABETS[rng.integers(len(_ALPHABETS))], rng.integers(16, 48))), after))
-        else:
-            ordinary.append((before, harmless(words, rng), after))
-    rows = [(windows(*x)[:1], label) for label, group in ((0, ordinary), (1, secrets)) for x in group]
-    return np.concatenate([r[0] for r in rows]), np.array([r[1] for r in rows])
-
-
-def fit_detector(texts: list[str], recall: float = RECALL) -> Detector:
-    """Train on four fifths of the labelled strings; calibrate and set the threshold on the rest."""
+        at += len(text) + BEFORE
+    edges = np.flatnonzero(np.diff(_SPACE[block]))
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    taken = np.cumsum(taken)
+    free = (ends - starts >= ORDINARY) & (taken[ends] == taken[starts])
+    starts, ends = starts[free], ends[free]
+    inside = starts[:, None] + np.arange(INSIDE)
+    ordinary = np.hstack((block[starts[:, None] - np.arange(BEFORE, 0, -1)] + np.uint8(128), block[np.minimum(inside, len(block) - 1)] * (inside < ends[:, None]), block[ends[:, None] + np.arange(AFTER)] + np.uint8(128)))
+
+    def some(n: int) -> list[tuple[str, str, str]]:
+        return [(joined[x - BEFORE : x], joined[x:y], joined[y : y + AFTER]) for x, y in ((starts[i], ends[i]) for i in rng.integers(len(starts), size=n))] if len(starts) else [("", "word" * 4, "")] * n
+
+    around = some(HARMLESS * len(texts))
+    words = [w[: rng.integers(2, 10)] for _, x, _ in around for w in re.findall("[a-z]{2,}", x)] or ["word"]
+    made_up = [(before, harmless(words, rng), after) for before, _, after in around]
+    sides = [secrets, around] if secrets else [around]
+    for _ in range(MADE_UP * len(texts)):
+        group = sides[rng.integers(len(sides))]
+        before, _, after = group[rng.integers(len(group))]
+        secrets.append((before, "".join(rng.choice(_ALPHABETS[rng.integers(len(_ALPHABETS))], rng.integers(16, 48))), after))
+    codes = [windows(*x)[:1].astype(np.uint8) for x in made_up + secrets]
+    return np.concatenate((ordinary, *codes)), np.repeat([0, 1], [len(ordinary) + len(made_up), len(secrets)])
+
+
+def _balanced(labels: np.ndarray) -> np.ndarray:
+    """Weights by which secrets and other strings count the same in all."""
+    return np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
+
+
+def first_weights(texts: list[str]) -> list[np.ndarray]:
+    """Weights to start from, learned from a few texts."""
     codes, labels = labelled_windows(texts)
-    kept = np.arange(len(labels)) % 5 == 4
-    if not (labels[kept] == 0).any():
-        kept = np.ones(len(labels), bool)
-    weights = _train(codes[~kept] if not kept.all() else codes, labels[~kept] if not kept.all() else labels)
-    raw, label, slope, shift = _raw_scores(*weights, codes[kept]), labels[kept], 1.0, 0.0
-    weight = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
+    rng = np.random.default_rng(3)
+    training = Training([rng.normal(0, 0.3, (WIDTH, 256, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, 2 * FILTERS + 1)], 0.02)
+    # Half of the other strings are made-up harmless ones, which are the hardest to tell from secrets.
+    secrets, made_up = int(labels.sum()), HARMLESS * len(texts)
+    groups = [(0, len(labels) - secrets, 32), (len(labels) - secrets - made_up, len(labels) - secrets, 32), (len(labels) - secrets, len(labels), 64)]
+    for _ in range(ROUNDS):
+        rows = np.concatenate([rng.integers(start, end, n) for start, end, n in groups])
+        training.step(codes[rows], labels[rows], np.full(len(rows), 1 / len(rows)))
+    return training.params
+
+
+def _example_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for start, end in runs_of([len(t) for t in texts], BLOCK_BYTES):
+            yield labelled_windows(texts[start:end])
+
+
+def improved(texts: DataFrame, params: list[np.ndarray]) -> list[np.ndarray]:
+    """Go on learning from every string of all texts: each task from its own, and then the mean by their number."""
+    shared = texts.sparkSession.sparkContext.broadcast(params)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training, seen, rng = Training(shared.value, RATE), 0, np.random.default_rng(5)
+        for codes, labels in _example_runs(batches):
+            order = rng.permutation(len(labels))
+            for rows in np.array_split(order, -(-len(order) // STEP_STRINGS)):
+                weight = _balanced(labels[rows])
+                open_ = np.abs(_chance(_raw_scores(*training.params, codes[rows])) - labels[rows]) > SETTLED
+                if open_.any():
+                    training.step(codes[rows[open_]], labels[rows[open_]], weight[open_])
+            seen += len(labels)
+        if seen:
+            total = np.concatenate([p.ravel() for p in training.params]).astype(np.float64) * FRACTION
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(np.rint(total).astype(np.int64)), pa.array(np.full(len(total), seen))], ["at", "weight", "n"])
+
+    sums = texts.mapInArrow(learn, "at long, weight long, n long").groupBy("at").agg(F.sum(F.col("weight").cast("decimal(20)") * F.col("n")).alias("total"), F.sum("n").alias("n"))
+    found = sums.select("at", (F.col("total").cast("double") / F.col("n") / FRACTION).alias("weight")).toArrow().sort_by("at")["weight"].to_numpy()
+    if not len(found):
+        return params
+    cuts = np.cumsum([p.size for p in params])[:-1]
+    return [x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(found, cuts), params)]
+
+
+def calibrated(texts: DataFrame, params: list[np.ndarray], recall: float) -> Detector | None:
+    """Turn scores into probabilities and set the threshold by every string of these texts; None without texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(params)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, labels in _example_runs(batches):
+            score = np.floor(np.clip(_raw_scores(*shared.value, codes), -HIGHEST, HIGHEST) * SCORE_STEPS).astype(np.int64)
+            keys, n = np.unique(np.stack((score, labels)), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[0]), pa.array(keys[1]), pa.array(n)], ["score", "label", "n"])
+
+    counts = texts.mapInArrow(count, "score long, label long, n long").groupBy("score", "label").agg(F.sum("n").alias("n")).toArrow().sort_by([("score", "ascending"), ("label", "ascending")])
+    if not len(counts):
+        return None
+    raw, label, n = counts["score"].to_numpy() / SCORE_STEPS, counts["label"].to_numpy(), counts["n"].to_numpy()
+    weight = n * np.where(label == 1, 0.5 / max(n[label == 1].sum(), 1), 0.5 / max(n[label == 0].sum(), 1))
+    slope, shift = 1.0, 0.0
     for _ in range(200):
-        error = (1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30))) - label) * weight
+        error = (_chance(slope * raw + shift) - label) * weight
         slope, shift = slope - 0.5 * (error @ np.clip(raw, -5, 5)), shift - 0.5 * error.sum()
-    likely = np.sort(1 / (1 + np.exp(-np.clip(slope * raw[label == 1] + shift, -30, 30))))
-    return Detector(*weights, slope, shift, float(likely[int((1 - recall) * len(likely))]))
+    missed = np.cumsum(n[label == 1])
+    least = raw[label == 1][np.searchsorted(missed, (1 - recall) * missed[-1], "right")]
+    return Detector(*params, slope, shift, float(_chance(slope * least + shift)))
 
 
 def learned_detector(docs: DataFrame, recall: float = RECALL) -> Detector | None:
-    """A detector that learned from at most ``SAMPLE_DOCS`` documents, drawn by the hash of their ids."""
-    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).distinct()
-    sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    """A detector that learned from all documents; None if there are none.
 
-    def fit(table: pa.Table) -> dict:
-        return vars(fit_detector(table.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].to_pylist(), recall))
-
-    found = fitted(sample, fit)
-    return Detector(**found) if found else None
+    Equal texts are all learned from or all held back.
+    """
+    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(FIRST_DOCS).distinct()
+    first = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    params = fitted(first, lambda table: first_weights(table.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].to_pylist()))
+    if params is None:
+        return None
+    texts = docs.select(whole_text().alias("text"))
+    held_back = F.pmod(F.xxhash64("text"), F.lit(5)) == 4
+    params = improved(texts.where(~held_back), params)
+    return calibrated(texts.where(held_back), params, recall) or calibrated(texts, params, recall)
 
 
 def all_spans(texts: list[str], detector: Detector | None) -> list[tuple[list[Span], list[Span]]]:
@@ -229,7 +321,7 @@ def all_spans(texts: list[str], detector: Detector | None) -> list[tuple[list[Sp
     more: dict[int, set[Span]] = {}
     if codes:
         raw = _raw_scores(detector.table, detector.bias, detector.out, np.concatenate(codes))
-        likely = 1 / (1 + np.exp(-np.clip(detector.slope * raw + detector.shift, -30, 30)))
+        likely = _chance(detector.slope * raw + detector.shift)
         for (i, start, end), p in zip(owner, likely):
             if p >= detector.threshold:
                 more.setdefault(i, set()).add((start, end, LEARNED))
