@@ -107,7 +107,8 @@ def _last_epoch():
 
 
 def _with_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    plan = plan.withColumnRenamed("source", "_source")
+    # Written, so that Spark sees how small it is and sends it to the texts.
+    plan = written(plan.withColumnRenamed("source", "_source"), "mix-plan")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 

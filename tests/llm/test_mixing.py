@@ -64,6 +64,12 @@ def test_mixed_documents_hold_the_reported_words(rows):
     assert words == sum(r["taken"] for r in report.collect())
 
 
+def test_texts_are_not_shuffled(rows):
+    mixed = mixing.mix_sources(rows([(i, "a b c", s) for i, s in enumerate("xyz" * 9)]))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_empty_table(rows):
     assert mixing.mix_report(rows([])).count() == 0
     assert mixing.mix_sources(rows([(1, None), (2, " ")])).count() == 0
